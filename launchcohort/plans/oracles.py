@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests.
+
+Each ``NAME.sql`` file beside the job code holds the SQL for the query NAME over views named
+after the stored tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def sql_for(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def all_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

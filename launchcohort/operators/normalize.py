@@ -60,18 +60,41 @@ def typed_report_columns(pattern: str = PURCHASE_PATTERN) -> list[Column]:
     ]
 
 
-def normalize_insights(rows: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def audit_key_ok(ad_id: Column, date_text: Column) -> Column:
+    """The audit path's lenient key rule: a non-null id (empty kept) and an ISO date."""
+    return ad_id.isNotNull() & parse_iso_date(date_text).isNotNull()
+
+
+def normalize_insights(
+    rows: DataFrame, carry: list[str] | None = None, keep_empty_ids: bool = False
+) -> DataFrame:
     """Landed report rows to typed daily fact rows; rows failing the key rules are dropped.
 
     ``carry`` names lineage columns (fetch, page, arrival time) copied in front. Repeats stay:
-    choosing one row per ad-day is the job of latest_arrival.
+    choosing one row per ad-day is the job of latest_arrival. ``keep_empty_ids`` applies the
+    audit path's rule, where an empty id is kept and acts as one ad.
     """
     carry = carry if carry is not None else ["fetch_id", "page_no", "fetched_at"]
-    return rows.where(key_ok(F.col("ad_id"), F.col("date_start"))).select(
+    rule = audit_key_ok if keep_empty_ids else key_ok
+    return rows.where(rule(F.col("ad_id"), F.col("date_start"))).select(
         *carry, *typed_report_columns()
     )
 
 
+def normalize_counted(rows: DataFrame, carry: list[str] | None = None):
+    """normalize_insights plus an Observation counting landed and skipped rows.
+
+    The counts are gathered while the rows flow through the first action, so reporting
+    skipped rows costs no extra pass.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("normalize")
+    bad = ~key_ok(F.col("ad_id"), F.col("date_start"))
+    observed = rows.observe(seen, F.count(F.lit(1)).alias("landed"), F.count_if(bad).alias("skipped"))
+    return normalize_insights(observed, carry), seen
+
+
 def drop_missing_keys(rows: DataFrame, by: str = "fetch_id") -> DataFrame:
     """Per fetch: landed rows, rows kept and rows skipped for an unusable key."""
     bad = ~key_ok(F.col("ad_id"), F.col("date_start"))

@@ -62,7 +62,7 @@ def load_pages(store: FactStore, pages: DataFrame) -> LoadResult:
 def write_load_report(spark: SparkSession, result: LoadResult, path: str, chunks: DataFrame | None = None) -> None:
     """Keeps the load's counts (and per-window rows for a backfill) beside the run."""
     spark.createDataFrame(
-        [(result.landed, result.skipped, result.merge.incoming_rows, len(result.merge.partitions))],
+        [(result.landed, result.skipped, result.merge.merged_rows, len(result.merge.partitions))],
         "landed bigint, skipped bigint, merged_rows bigint, partitions bigint",
     ).coalesce(1).write.mode("errorifexists").json(f"{path}/summary")
     if chunks is not None:

@@ -3,17 +3,17 @@
 Plain Parquet has no MERGE, so a merge is expressed with DataFrames and written with dynamic
 partition overwrite:
 
-1. the incoming rows are staged, partitioned like the store;
-2. only the store partitions the incoming rows touch are read (partition pruning);
+1. the partition values the incoming rows touch are found (a small distinct query);
+2. only those store partitions are read (partition pruning);
 3. stored and incoming rows are unioned and reduced per key (a partial aggregate, so a hot
    key is reduced map-side before the shuffle);
-4. the merged partitions are staged, then swapped into the store with dynamic partition
-   overwrite, which replaces exactly the partitions present in the written data.
+4. the merged partitions are written with dynamic partition overwrite, which replaces exactly
+   the partitions present in the written data at job commit.
 
-Every stored row outside the touched partitions is never read or rewritten. Staging means the
-store is only written from complete, already-computed data, so a stop at any point leaves each
-partition either untouched or fully replaced, and a rerun repairs a partial swap. Merges are
-replay-safe: the same incoming rows merged twice give the same table.
+Every stored row outside the touched partitions is never read or rewritten. A job that stops
+before its commit leaves the store untouched; the commit replaces partition by partition, so
+each partition is either the old or the new one, and a rerun (merges are replay-safe: the same
+incoming rows merged twice give the same table) finishes a partial commit.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from launchcohort.runtime import fresh_dir, path_exists, remove_own_dir, run_timestamp
@@ -44,7 +44,7 @@ class MergeReport:
     """What a merge did: partitions rewritten and incoming rows per key reduced."""
 
     partitions: list
-    incoming_rows: int
+    merged_rows: int
 
 
 def _partition_values(spark: SparkSession, staged: str, column: str) -> list:
@@ -52,9 +52,23 @@ def _partition_values(spark: SparkSession, staged: str, column: str) -> list:
     return [r[0] for r in spark.read.parquet(staged).select(column).distinct().collect()]
 
 
+def _clustered(df: DataFrame, partition: str) -> DataFrame:
+    """Rows clustered by the partition column before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large partition value into several
+    advisory-size tasks and pack small ones together, so each task writes few files and no
+    date ever lands in a single task.
+    """
+    return df.hint("rebalance", partition)
+
+
+def _write_partitioned(df: DataFrame, path: str, partition: str) -> None:
+    _clustered(df, partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
+
+
 def _swap_in(spark: SparkSession, staged: str, target: str, partition: str, columns: list[str]) -> None:
     (
-        spark.read.parquet(staged).select(*columns)
+        _clustered(spark.read.parquet(staged).select(*columns), partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -78,36 +92,47 @@ class _PartitionedStore:
         return self.spark.read.parquet(self.path)
 
     def write_all(self, rows: DataFrame) -> None:
-        """Replaces the whole store (every old partition goes) with the rows."""
+        """Replaces the whole store (every old partition goes) with the rows.
+
+        A new store is written directly. An existing one is replaced from staged data, since
+        the rows may be computed from the store itself.
+        """
+        if not self.exists():
+            _write_partitioned(rows.select(*self.columns), self.path, self.partition)
+            return
         staged = fresh_dir(self.spark, "store-replace")
-        rows.select(*self.columns).write.mode("errorifexists").partitionBy(self.partition).parquet(staged)
+        _write_partitioned(rows.select(*self.columns), staged, self.partition)
         (
-            self.spark.read.parquet(staged).select(*self.columns)
+            _clustered(self.spark.read.parquet(staged).select(*self.columns), self.partition)
             .write.mode("overwrite").option("partitionOverwriteMode", "static")
             .partitionBy(self.partition).parquet(self.path)
         )
         remove_own_dir(self.spark, staged)
 
     def _merge_staged(self, incoming: DataFrame, reduce) -> MergeReport:
-        """Stages incoming, reads the touched partitions, reduces per key, swaps them in."""
-        staged_in = fresh_dir(self.spark, "merge-in")
-        staged_out = fresh_dir(self.spark, "merge-out")
-        incoming.select(*self.columns).write.mode("errorifexists").partitionBy(self.partition).parquet(staged_in)
-        if not path_exists(self.spark, staged_in):
-            return MergeReport([], 0)
-        touched = _partition_values(self.spark, staged_in, self.partition)
+        """Reads the partitions the incoming rows touch, reduces per key, swaps them in.
+
+        The touched partition values are one small distinct query (bounded by the number of
+        partition values, e.g. days). The merged rows are written straight into the store with
+        dynamic partition overwrite: tasks write to a staging folder Spark keeps inside the
+        store, and only the job commit replaces the touched partitions, after every read of
+        them has finished.
+        """
+        incoming = incoming.select(*self.columns)
+        touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
         if not touched:
-            remove_own_dir(self.spark, staged_in)
             return MergeReport([], 0)
-        new = self.spark.read.parquet(staged_in).select(*self.columns)
         old = self._stored().where(F.col(self.partition).isin(touched)).select(*self.columns)
-        merged = reduce(old, new)
-        merged.select(*self.columns).write.mode("errorifexists").partitionBy(self.partition).parquet(staged_out)
-        _swap_in(self.spark, staged_out, self.path, self.partition, self.columns)
-        n = new.count()
-        remove_own_dir(self.spark, staged_in)
-        remove_own_dir(self.spark, staged_out)
-        return MergeReport(sorted(touched), n)
+        merged = reduce(old, incoming).select(*self.columns)
+        seen = Observation(f"merge-{self.partition}")
+        (
+            _clustered(merged.observe(seen, F.count(F.lit(1)).alias("n")), self.partition)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition)
+            .parquet(self.path)
+        )
+        return MergeReport(sorted(touched), int(seen.get["n"]))
 
 
 def _changed(old: str, new: str, payload: list[str]) -> F.Column:
@@ -227,13 +252,13 @@ class SnapshotStore(_PartitionedStore):
         kept = stored.join(ads, "ad_id", "left_anti")
         staged = fresh_dir(self.spark, "replace-ads")
         content = kept.where(F.col(self.partition).isin(affected)).unionByName(fresh)
-        content.write.mode("errorifexists").partitionBy(self.partition).parquet(staged)
+        _write_partitioned(content, staged, self.partition)
         filled = set(_partition_values(self.spark, staged, self.partition)) if path_exists(self.spark, staged) else set()
         if filled >= set(affected):
             _swap_in(self.spark, staged, self.path, self.partition, self.columns)
         else:
             full = fresh_dir(self.spark, "replace-ads-full")
-            kept.unionByName(fresh).write.mode("errorifexists").partitionBy(self.partition).parquet(full)
+            _write_partitioned(kept.unionByName(fresh), full, self.partition)
             self.write_all(self.spark.read.parquet(full))
             remove_own_dir(self.spark, full)
         if path_exists(self.spark, staged):

@@ -88,7 +88,13 @@ class _PartitionedStore:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def schema(self):
+        raise NotImplementedError
+
     def _stored(self) -> DataFrame:
+        """The stored rows; a store that does not exist yet reads as empty."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema())
         return self.spark.read.parquet(self.path)
 
     def write_all(self, rows: DataFrame) -> None:
@@ -154,6 +160,12 @@ class FactStore(_PartitionedStore):
     key = DAILY_KEY
     columns = AD_DAILY_COLUMNS + LINEAGE
 
+    def schema(self):
+        from pyspark.sql import types as T
+
+        lineage = [T.StructField(c, t) for c, t in zip(LINEAGE, [T.TimestampType(), T.LongType(), T.LongType()])]
+        return T.StructType(AD_DAILY.fields + lineage)
+
     def read(self) -> DataFrame:
         """The stored facts with the ad_daily columns and types."""
         return self._stored().select(*[F.col(f.name).cast(f.dataType) for f in AD_DAILY.fields])
@@ -197,6 +209,9 @@ class SnapshotStore(_PartitionedStore):
     key = AD_WEEK_KEY
     columns = SNAPSHOT_COLUMNS
 
+    def schema(self):
+        return AD_WEEK_SNAPSHOTS
+
     def read(self) -> DataFrame:
         return self._stored().select(*[F.col(f.name).cast(f.dataType) for f in AD_WEEK_SNAPSHOTS.fields])
 

@@ -14,7 +14,6 @@ from launchcohort.functions.dates import (
     iso_weekday,
     parse_iso_date,
     utc_date,
-    utc_day_start,
     week_offset,
 )
 from launchcohort.functions.metrics import hit_flag, percent, roas, round_half_even_1
@@ -30,7 +29,7 @@ from launchcohort.functions.text import name_contains, optional_name_filter
 __all__ = [
     "actions_or_empty", "purchase_count", "purchase_types", "purchase_value",
     "cohort_label", "cohort_monday", "days_since", "iso_text", "iso_weekday",
-    "parse_iso_date", "utc_date", "utc_day_start", "week_offset", "hit_flag", "percent", "roas", "round_half_even_1",
+    "parse_iso_date", "utc_date", "week_offset", "hit_flag", "percent", "roas", "round_half_even_1",
     "is_finite", "non_finite_to_null", "parse_count", "parse_money", "parse_ratio",
     "name_contains", "optional_name_filter",
 ]

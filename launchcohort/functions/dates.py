@@ -57,7 +57,3 @@ def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
-
-def utc_day_start(day: str) -> Column:
-    """The instant a UTC calendar day (yyyy-MM-dd) begins, as a timestamp."""
-    return F.lit(f"{day}T00:00:00Z").cast("timestamp")

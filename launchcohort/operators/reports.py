@@ -112,33 +112,62 @@ def rate_1dp(part: F.Column, whole: F.Column) -> F.Column:
     ).otherwise(F.lit(0.0))
 
 
-def purchase_dashboard(detail: DataFrame, weeks: int = WEEKS) -> DataFrame:
-    """Cohort-by-week purchase-rate table with a total row weighted by ads.
+def _week_label(w: int) -> str:
+    return f"Week {w} (+{w * BUCKET_DAYS})"
 
-    Columns: Date (dd-MMM-yy, or 'Total'), Assets, Hits, then one rounded rate per week.
-    Rows run from the newest cohort to the oldest, the total last. The total is a global
-    aggregate over the per-cohort rows, so it exists (with zeros) even for empty input.
+
+def weekly_rate_pivot(detail: DataFrame, weeks: int = WEEKS) -> DataFrame:
+    """The weekly purchase rates spread into one column per week, one row per cohort.
+
+    All week columns always appear; a week without buying ads is 0. Rates are rounded to
+    one decimal, half to even, as the dashboard shows them.
     """
     per_cohort = _per_cohort(detail, weeks)
-    total = per_cohort.agg(
-        F.lit(None).cast("date").alias("cohort_week"),
+    return per_cohort.select(
+        "cohort_week",
+        *[rate_1dp(F.col(f"b{w}"), F.col("assets")).alias(_week_label(w)) for w in range(1, weeks + 1)],
+    )
+
+
+def dashboard_total(detail: DataFrame, weeks: int = WEEKS) -> DataFrame:
+    """The dashboard's total row: all cohorts at once, so its rates are weighted by ads.
+
+    A global aggregate, so the row exists (with zeros) even when there is no input.
+    """
+    totals = _per_cohort(detail, weeks).agg(
         F.coalesce(F.sum("assets"), F.lit(0)).cast("bigint").alias("assets"),
         F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("hits"),
         *[F.coalesce(F.sum(f"b{w}"), F.lit(0)).alias(f"b{w}") for w in range(1, weeks + 1)],
     )
-    rows = per_cohort.select("cohort_week", "assets", "hits", *[f"b{w}" for w in range(1, weeks + 1)])
-    both = rows.withColumn("_total", F.lit(0)).unionByName(total.withColumn("_total", F.lit(1)))
-    out = both.select(
-        F.when(F.col("_total") == 1, F.lit("Total")).otherwise(cohort_label(F.col("cohort_week"))).alias("Date"),
+    return totals.select(
+        F.lit("Total").alias("Date"),
         F.col("assets").alias("Assets"),
         F.col("hits").alias("Hits"),
-        *[
-            rate_1dp(F.col(f"b{w}"), F.col("assets")).alias(f"Week {w} (+{w * BUCKET_DAYS})")
-            for w in range(1, weeks + 1)
-        ],
-        "_total", "cohort_week",
+        *[rate_1dp(F.col(f"b{w}"), F.col("assets")).alias(_week_label(w)) for w in range(1, weeks + 1)],
+    )
+
+
+def purchase_dashboard(detail: DataFrame, weeks: int = WEEKS) -> DataFrame:
+    """Cohort-by-week purchase-rate table with a total row weighted by ads.
+
+    Columns: Date (dd-MMM-yy, or 'Total'), Assets, Hits, then one rounded rate per week.
+    Rows run from the newest cohort to the oldest (sorted on the date, not its label), the
+    total last.
+    """
+    per_cohort = _per_cohort(detail, weeks)
+    rows = per_cohort.select(
+        cohort_label(F.col("cohort_week")).alias("Date"),
+        F.col("assets").alias("Assets"),
+        F.col("hits").alias("Hits"),
+        *[rate_1dp(F.col(f"b{w}"), F.col("assets")).alias(_week_label(w)) for w in range(1, weeks + 1)],
+        F.lit(0).alias("_total"),
+        "cohort_week",
+    )
+    total = dashboard_total(detail, weeks).select(
+        "*", F.lit(1).alias("_total"), F.lit(None).cast("date").alias("cohort_week")
     )
-    return out.orderBy(F.col("_total"), F.col("cohort_week").desc()).drop("_total", "cohort_week")
+    both = rows.unionByName(total)
+    return both.orderBy(F.col("_total"), F.col("cohort_week").desc()).drop("_total", "cohort_week")
 
 
 def dashboard_format(snapshots: DataFrame) -> DataFrame:

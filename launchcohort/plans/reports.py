@@ -38,6 +38,16 @@ def purchase_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.purchase_dashboard(paid_day_detail_rows(spark, tables_dir))
 
 
+def weekly_rate_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded weekly purchase rates, one column per week, per cohort."""
+    return R.weekly_rate_pivot(paid_day_detail_rows(spark, tables_dir))
+
+
+def dashboard_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's total row over all cohorts."""
+    return R.dashboard_total(paid_day_detail_rows(spark, tables_dir))
+
+
 def dashboard_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort labels and rounded sticky-hit shares of the stored snapshot."""
     return R.dashboard_format(read_table(spark, tables_dir, "ad_week_snapshots"))

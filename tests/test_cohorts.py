@@ -134,3 +134,10 @@ def test_plan_has_no_python_udf_and_prunes_columns(spark, sf001):
     plan = jobs.cohort_ad_week(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "raw_actions" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_edge_pivot_and_total(spark):
+    detail = R.paid_day_detail(edge_daily(spark))
+    pivot = {str(r.cohort_week): tuple(r)[1:] for r in R.weekly_rate_pivot(detail).collect()}
+    assert pivot == {"2024-11-04": (100.0, 100.0, 100.0, 0.0), "2024-10-28": (50.0, 0.0, 0.0, 0.0)}
+    assert [tuple(r) for r in R.dashboard_total(detail).collect()] == [EDGE_DASHBOARD[-1]]

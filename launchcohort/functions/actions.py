@@ -31,9 +31,9 @@ def actions_or_empty(json_text: Column) -> Column:
     """Typed (action_type, value) list from JSON text; anything that is not a list is empty.
 
     Null, empty, invalid JSON, a lone object or a string all give an empty list, never null.
-    ``json_array_length`` is the list test: without it ``from_json`` would wrap a lone
-    object into a one-element list. A list holding a non-object element is parsed element by
-    element, and such an element becomes (null, null).
+    Only text opening with ``[`` is parsed: ``from_json`` would otherwise wrap a lone object
+    into a one-element list. A list holding a non-object element is parsed element by element
+    (a rare second pass), and such an element becomes (null, null).
     """
     whole = F.from_json(json_text, ACTION_LIST)
     by_element = F.transform(
@@ -41,7 +41,8 @@ def actions_or_empty(json_text: Column) -> Column:
         lambda e: F.coalesce(F.from_json(e, ACTION), _null_pair()),
     )
     parsed = F.transform(F.coalesce(whole, by_element), lambda a: F.coalesce(a, _null_pair()))
-    return F.when(F.json_array_length(json_text).isNotNull(), parsed).otherwise(_empty_list())
+    is_list_text = F.coalesce(json_text.rlike(r"^\s*\["), F.lit(False))
+    return F.when(is_list_text, F.coalesce(parsed, _empty_list())).otherwise(_empty_list())
 
 
 def _matches(pattern: str, exact: bool):

@@ -36,17 +36,25 @@ def seed_fact_store(spark: SparkSession, tables_dir: str, path: str | None = Non
     return store
 
 
-def load_rows(store: FactStore, rows: DataFrame, since=None, until=None) -> LoadResult:
-    """Normalises landed report rows (bad keys dropped and counted) and merges them."""
+def new_fact_store(spark: SparkSession) -> FactStore:
+    """A fact store path for this run; the first load creates it from the stored facts."""
+    return FactStore(spark, fresh_dir(spark, "facts"))
+
+
+def load_rows(store: FactStore, rows: DataFrame, since=None, until=None, base: DataFrame | None = None) -> LoadResult:
+    """Normalises landed report rows (bad keys dropped and counted) and merges them.
+
+    ``base`` holds the stored facts a store that does not exist yet starts from.
+    """
     normalized, seen = N.normalize_counted(rows)
     if since or until:
         normalized = normalized.where(date_range_filter(F.col("date_start"), since, until))
-    report = store.merge(normalized, ROW_ARRIVAL)
+    report = store.merge(normalized, ROW_ARRIVAL, base=base)
     metrics = seen.get
     return LoadResult(store, report, int(metrics["landed"]), int(metrics["skipped"]))
 
 
-def load_pages(store: FactStore, pages: DataFrame) -> LoadResult:
+def load_pages(store: FactStore, pages: DataFrame, base: DataFrame | None = None) -> LoadResult:
     """Flattens landed pages (declared schema), normalises and merges their elements.
 
     Per ad-day the element with the latest fetched_at wins, then the greatest page_id, then the
@@ -54,7 +62,7 @@ def load_pages(store: FactStore, pages: DataFrame) -> LoadResult:
     """
     elements = insight_page_scan(pages)
     normalized, seen = N.normalize_counted(elements, carry=PAGE_ARRIVAL)
-    report = store.merge(normalized, PAGE_ARRIVAL)
+    report = store.merge(normalized, PAGE_ARRIVAL, base=base)
     metrics = seen.get
     return LoadResult(store, report, int(metrics["landed"]), int(metrics["skipped"]))
 
@@ -71,8 +79,8 @@ def write_load_report(spark: SparkSession, result: LoadResult, path: str, chunks
 
 def daily_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed report rows merged into the stored facts, latest arrival winning."""
-    store = seed_fact_store(spark, tables_dir)
-    load_rows(store, read_table(spark, tables_dir, "insight_rows"))
+    store = new_fact_store(spark)
+    load_rows(store, read_table(spark, tables_dir, "insight_rows"), base=read_table(spark, tables_dir, "ad_daily"))
     return store.read()
 
 
@@ -88,9 +96,9 @@ def backfill_load(
     The whole range is loaded as one parallel merge: since merges are order-independent and
     replay-safe, this gives the same table as loading window by window in date order.
     """
-    store = seed_fact_store(spark, tables_dir)
+    store = new_fact_store(spark)
     rows = read_table(spark, tables_dir, "insight_rows")
-    result = load_rows(store, rows, since, until)
+    result = load_rows(store, rows, since, until, base=read_table(spark, tables_dir, "ad_daily"))
     chunks = Q.backfill_chunk_report(rows, since, until, chunk_days)
     write_load_report(spark, result, fresh_dir(spark, "backfill-report"), chunks)
     return store.read()
@@ -98,7 +106,7 @@ def backfill_load(
 
 def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed response pages merged into the stored facts."""
-    store = seed_fact_store(spark, tables_dir)
-    result = load_pages(store, read_table(spark, tables_dir, "insight_pages"))
+    store = new_fact_store(spark)
+    result = load_pages(store, read_table(spark, tables_dir, "insight_pages"), base=read_table(spark, tables_dir, "ad_daily"))
     write_load_report(spark, result, fresh_dir(spark, "ingest-report"))
     return store.read()

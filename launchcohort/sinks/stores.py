@@ -115,7 +115,7 @@ class _PartitionedStore:
         )
         remove_own_dir(self.spark, staged)
 
-    def _merge_staged(self, incoming: DataFrame, reduce) -> MergeReport:
+    def _merge_staged(self, incoming: DataFrame, reduce, base: DataFrame | None = None) -> MergeReport:
         """Reads the partitions the incoming rows touch, reduces per key, swaps them in.
 
         The touched partition values are one small distinct query (bounded by the number of
@@ -126,9 +126,13 @@ class _PartitionedStore:
         """
         incoming = incoming.select(*self.columns)
         touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
-        if not touched:
+        creating = base is not None and not self.exists()
+        if not touched and not creating:
             return MergeReport([], 0)
-        old = self._stored().where(F.col(self.partition).isin(touched)).select(*self.columns)
+        if creating:
+            old = base.select(*self.columns)
+        else:
+            old = self._stored().where(F.col(self.partition).isin(touched)).select(*self.columns)
         merged = reduce(old, incoming).select(*self.columns)
         seen = Observation(f"merge-{self.partition}")
         (
@@ -172,13 +176,26 @@ class FactStore(_PartitionedStore):
 
     def initialize(self, facts: DataFrame) -> None:
         """Creates the store from existing facts, which carry no arrival order."""
-        rows = facts.select(*AD_DAILY_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in
+        self.write_all(self.without_lineage(facts))
+
+    @staticmethod
+    def without_lineage(facts: DataFrame) -> DataFrame:
+        """Existing facts in the store layout; they carry no arrival order."""
+        return facts.select(*AD_DAILY_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in
                                                   zip(LINEAGE, ["timestamp", "bigint", "bigint"])])
-        self.write_all(rows)
 
-    def merge(self, normalized: DataFrame, arrival: list[str], run_ts: datetime | None = None) -> MergeReport:
+    def merge(
+        self,
+        normalized: DataFrame,
+        arrival: list[str],
+        run_ts: datetime | None = None,
+        base: DataFrame | None = None,
+    ) -> MergeReport:
         """Merges normalised report rows; per key the latest arrival wins.
 
+        ``base`` holds existing facts (ad_daily columns) the store starts from when it does
+        not exist yet; the store is then created from base and incoming rows in one write.
+
         ``arrival`` names the three columns ordering arrivals (time, then two tie-breakers).
         Changed or inserted rows get ``run_ts`` as updated_at; a stored row that wins (also on
         an exact replay) is kept as it is.
@@ -198,7 +215,7 @@ class FactStore(_PartitionedStore):
             picked = tagged.groupBy(*self.key).agg(F.max_by(F.struct(*others), rank).alias("r"))
             return picked.select(*self.key, "r.*").drop("_stored")
 
-        return self._merge_staged(incoming, reduce)
+        return self._merge_staged(incoming, reduce, None if base is None else self.without_lineage(base))
 
 
 class SnapshotStore(_PartitionedStore):
@@ -226,11 +243,14 @@ class SnapshotStore(_PartitionedStore):
     def initialize(self, snapshot: DataFrame) -> None:
         self.write_all(snapshot.select(*self.columns))
 
-    def upsert(self, ad_weeks: DataFrame, run_ts: datetime | None = None) -> MergeReport:
+    def upsert(
+        self, ad_weeks: DataFrame, run_ts: datetime | None = None, base: DataFrame | None = None
+    ) -> MergeReport:
         """Upserts built ad-week rows by key; other stored rows, stale ones included, stay.
 
         A row whose values did not change keeps its stored updated_at, so a replay changes
-        nothing. Empty input leaves the store untouched.
+        nothing. Empty input leaves the store untouched. ``base`` holds the stored snapshot
+        rows the store starts from when it does not exist yet (created in one write).
         """
         run_ts = run_ts or run_timestamp()
         payload = [c for c in self.columns if c not in self.key and c != "updated_at"]
@@ -246,7 +266,7 @@ class SnapshotStore(_PartitionedStore):
                 F.when(keep_old, F.col("o.updated_at")).otherwise(F.col("n.updated_at")).alias("updated_at"),
             )
 
-        return self._merge_staged(self.conform(ad_weeks, run_ts), reduce)
+        return self._merge_staged(self.conform(ad_weeks, run_ts), reduce, base)
 
     def replace_ads(self, ads: DataFrame, ad_weeks: DataFrame, run_ts: datetime | None = None) -> None:
         """Removes every stored row of the given ads and inserts their rebuilt rows.

@@ -14,8 +14,6 @@ from launchcohort.schemas import MONEY
 
 # Decimal text: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Plain decimal text without an exponent: sign, integer part, fraction.
-_PLAIN_PATTERN = r"^([+-]?)([0-9]*)(\.[0-9]*)?\z"
 
 
 def is_number_text(text: Column) -> Column:
@@ -30,19 +28,18 @@ def _finite(x: Column) -> Column:
 def count_or_null(text: Column) -> Column:
     """Number truncated toward zero as bigint, or null when the text is not a number.
 
-    Plain text is truncated on its digits, which is exact over the whole bigint range;
-    exponent forms go through double, where only finite in-range values survive.
+    Plain text is truncated on its digits (everything before the decimal point), which is
+    exact over the whole bigint range; exponent forms go through double, where only finite
+    in-range values survive.
     """
-    int_part = F.regexp_extract(text, _PLAIN_PATTERN, 2)
-    sign = F.regexp_extract(text, _PLAIN_PATTERN, 1)
-    plain = F.when(int_part == "", F.lit(0).cast("bigint")).otherwise(
-        F.concat(sign, int_part).try_cast("bigint")
+    integer_part = F.substring_index(text, ".", 1)
+    plain = F.when(integer_part.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(
+        integer_part.try_cast("bigint")
     )
     as_double = text.try_cast("double")
     scientific = F.when(_finite(as_double), as_double.try_cast("bigint"))
-    return F.when(is_number_text(text) & text.rlike(_PLAIN_PATTERN), plain).when(
-        is_number_text(text), scientific
-    )
+    has_exponent = F.instr(text, "e") + F.instr(text, "E") > 0
+    return F.when(is_number_text(text), F.when(has_exponent, scientific).otherwise(plain))
 
 
 def parse_count(text: Column) -> Column:

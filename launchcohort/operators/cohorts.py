@@ -59,7 +59,7 @@ def testing_rows(daily: DataFrame, campaign: str | None = CAMPAIGN_FILTER) -> Da
 def launch_date(rows: DataFrame) -> DataFrame:
     """(ad_id, first_spend_date): each ad's earliest day with spend > 0 among the rows."""
     return (
-        rows.where(F.coalesce(F.col("spend") > 0, F.lit(False)))
+        rows.where(F.col("spend") > 0)
         .groupBy("ad_id")
         .agg(F.min("date_start").alias("first_spend_date"))
     )

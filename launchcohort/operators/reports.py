@@ -30,7 +30,7 @@ def paid_day_detail(
     is the first paid day and unpaid days never appear. Daily ROAS is revenue / spend (spend is
     positive here; a null revenue stays null).
     """
-    rows = daily.select(*COHORT_INPUT_COLUMNS).where(F.coalesce(F.col("spend") > 0, F.lit(False)))
+    rows = daily.select(*COHORT_INPUT_COLUMNS).where(F.col("spend") > 0)
     if campaign:
         rows = rows.where(name_contains(F.col("campaign_name"), campaign))
     launch = rows.groupBy("ad_id").agg(F.min("date_start").alias("first_spend_date"))

@@ -51,7 +51,7 @@ def name_contains_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paid_day_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ad-days with positive spend."""
     daily = T.read_table(spark, tables_dir, "ad_daily")
-    return daily.where(F.coalesce(F.col("spend") > 0, F.lit(False))).select(
+    return daily.where(F.col("spend") > 0).select(
         "ad_id", "date_start", "spend", "purchases", "revenue"
     )
 

@@ -21,6 +21,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# The landed tables are parse-heavy (JSON bodies and action lists, metric text) and the daily
+# facts feed every cohort job, so a read of them that arrives in fewer splits than the cluster
+# has cores is spread out first.
+SPREAD_TABLES = {"insight_rows", "insight_pages", "ad_daily"}
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin spreads input that arrives in fewer splits than the default parallelism.
+
+    Large inputs arrive in many file splits and are left alone (no shuffle); a table landed
+    as one or two big row groups would otherwise be parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Every column of a named table, with its declared schema; a missing table raises."""
     reader = spark.read
@@ -28,6 +46,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     df = reader.parquet(table_path(tables_dir, name))
     if schema is not None:
         df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if name in SPREAD_TABLES:
+        df = spread_small_input(df)
     return df
 
 
@@ -37,13 +57,17 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def date_range_filter(day, since: date | str | None = None, until: date | str | None = None):
-    """Inclusive optional bounds on a date column; a null date fails any given bound."""
+    """Inclusive optional bounds on a date column, as a filter condition.
+
+    A null date makes a given bound null, which a filter treats as false. The bounds are
+    plain comparisons so that they reach the Parquet scan and prune date partitions.
+    """
     cond = F.lit(True)
     if since:
         cond = cond & (day >= F.lit(since).cast("date"))
     if until:
         cond = cond & (day <= F.lit(until).cast("date"))
-    return F.coalesce(cond, F.lit(False)) if (since or until) else cond
+    return cond
 
 
 def daily_fact_scan(

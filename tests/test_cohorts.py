@@ -141,3 +141,11 @@ def test_edge_pivot_and_total(spark):
     pivot = {str(r.cohort_week): tuple(r)[1:] for r in R.weekly_rate_pivot(detail).collect()}
     assert pivot == {"2024-11-04": (100.0, 100.0, 100.0, 0.0), "2024-10-28": (50.0, 0.0, 0.0, 0.0)}
     assert [tuple(r) for r in R.dashboard_total(detail).collect()] == [EDGE_DASHBOARD[-1]]
+
+
+def test_date_bounds_reach_the_scan(spark, sf001):
+    from launchcohort.plans import served
+
+    plan = served.daily_fact_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date_start,2026-01-01)" in plan
+    assert "LessThanOrEqual(date_start,2026-03-31)" in plan

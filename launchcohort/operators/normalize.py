@@ -183,7 +183,3 @@ def conform_schema(elements: DataFrame) -> DataFrame:
     )
     filled = derive_missing_metrics(typed, "actions", "action_values")
     return filled.select(*COHORT_INPUT_COLUMNS)
-
-
-def report_text_columns() -> list[str]:
-    return list(REPORT_FIELDS)

@@ -115,7 +115,7 @@ class _PartitionedStore:
         )
         remove_own_dir(self.spark, staged)
 
-    def _merge_staged(self, incoming: DataFrame, reduce, base: DataFrame | None = None) -> MergeReport:
+    def _merge_partitions(self, incoming: DataFrame, reduce, base: DataFrame | None = None) -> MergeReport:
         """Reads the partitions the incoming rows touch, reduces per key, swaps them in.
 
         The touched partition values are one small distinct query (bounded by the number of
@@ -215,7 +215,7 @@ class FactStore(_PartitionedStore):
             picked = tagged.groupBy(*self.key).agg(F.max_by(F.struct(*others), rank).alias("r"))
             return picked.select(*self.key, "r.*").drop("_stored")
 
-        return self._merge_staged(incoming, reduce, None if base is None else self.without_lineage(base))
+        return self._merge_partitions(incoming, reduce, None if base is None else self.without_lineage(base))
 
 
 class SnapshotStore(_PartitionedStore):
@@ -266,7 +266,7 @@ class SnapshotStore(_PartitionedStore):
                 F.when(keep_old, F.col("o.updated_at")).otherwise(F.col("n.updated_at")).alias("updated_at"),
             )
 
-        return self._merge_staged(self.conform(ad_weeks, run_ts), reduce, base)
+        return self._merge_partitions(self.conform(ad_weeks, run_ts), reduce, base)
 
     def replace_ads(self, ads: DataFrame, ad_weeks: DataFrame, run_ts: datetime | None = None) -> None:
         """Removes every stored row of the given ads and inserts their rebuilt rows.

@@ -227,3 +227,32 @@ def ad_week_checks(ad_weeks: DataFrame) -> DataFrame:
         "hit_cum_below_bucket",
         "hit_cum_falls",
     )
+
+
+def campaign_rename_drift(
+    daily: DataFrame, campaign: str | None = CAMPAIGN_FILTER, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Launched test ads whose first weeks lose daily rows to the campaign filter.
+
+    The ad-week build keeps only rows whose campaign name contains the test text that day,
+    so an ad whose campaign is renamed out of testing (or loses its name) after launch has
+    days missing from its sums. Per such ad: the launch, its cohort, its days in the window
+    over all campaign names, and the days, spend and purchases the filter leaves out.
+    """
+    rows = daily.select(*COHORT_INPUT_COLUMNS)
+    in_test = name_contains(F.col("campaign_name"), campaign) if campaign else F.lit(True)
+    launch = launch_date(rows.where(in_test))
+    days = days_since(F.col("date_start"), F.col("first_spend_date"))
+    window = rows.join(launch, "ad_id").where(days.between(0, window_days - 1))
+    out_of_test = ~in_test
+    per_ad = window.groupBy("ad_id", "first_spend_date").agg(
+        F.count(F.lit(1)).alias("window_days"),
+        F.count_if(out_of_test).alias("excluded_days"),
+        F.sum(F.when(out_of_test, F.coalesce(F.col("spend"), F.lit(0)))).cast("decimal(28,6)").alias("excluded_spend"),
+        F.sum(F.when(out_of_test, F.coalesce(F.col("purchases"), F.lit(0)))).cast("bigint").alias("excluded_purchases"),
+        F.max_by(F.col("campaign_name"), F.col("date_start")).alias("last_campaign_name"),
+    )
+    return per_ad.where(F.col("excluded_days") > 0).select(
+        "ad_id", "first_spend_date", cohort_monday(F.col("first_spend_date")).alias("cohort_week"),
+        "window_days", "excluded_days", "excluded_spend", "excluded_purchases", "last_campaign_name",
+    )

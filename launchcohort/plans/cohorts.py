@@ -108,3 +108,8 @@ def ordered_results(spark: SparkSession, tables_dir: str) -> DataFrame:
         cohort_ad_week(spark, tables_dir), ["cohort_week", "ad_id", "week_offset"]
     )
     return ordered.select("seq", "cohort_week", "ad_id", "week_offset", "hit_bucket", "hit_cum")
+
+
+def campaign_rename_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Launched test ads whose first four weeks lose days to campaigns renamed out of testing."""
+    return C.campaign_rename_drift(read_table(spark, tables_dir, "ad_daily"))

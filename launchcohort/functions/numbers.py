@@ -25,21 +25,40 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+# Decimal text split into sign, integer digits, fraction digits and an optional exponent.
+_PARTS = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+# A bigint has at most 19 digits; larger exponents are clamped to this many.
+_MAX_DIGITS = 19
+
+
 def count_or_null(text: Column) -> Column:
-    """Number truncated toward zero as bigint, or null when the text is not a number.
+    """Number truncated toward zero as bigint, or null when the text is not a number or the
+    value does not fit a bigint.
 
-    Plain text is truncated on its digits (everything before the decimal point), which is
-    exact over the whole bigint range; exponent forms go through double, where only finite
-    in-range values survive.
+    Truncation works on the digits themselves: the exponent only moves the decimal point and
+    every digit after it is dropped, so the result is exact (no rounding through double).
     """
-    integer_part = F.substring_index(text, ".", 1)
-    plain = F.when(integer_part.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(
-        integer_part.try_cast("bigint")
+    sign = F.regexp_extract(text, _PARTS, 1)
+    int_digits = F.regexp_extract(text, _PARTS, 2)
+    exp_text = F.regexp_extract(text, _PARTS, 4)
+    digits = F.concat(int_digits, F.regexp_extract(text, _PARTS, 3))
+    significant = F.regexp_replace(digits, "^0+", "")
+    leading_zeros = F.length(digits) - F.length(significant)
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(
+        F.coalesce(
+            exp_text.try_cast("int"),
+            F.when(exp_text.startswith("-"), F.lit(-10 * _MAX_DIGITS)).otherwise(F.lit(10 * _MAX_DIGITS)),
+        )
     )
-    as_double = text.try_cast("double")
-    scientific = F.when(_finite(as_double), as_double.try_cast("bigint"))
-    has_exponent = F.instr(text, "e") + F.instr(text, "E") > 0
-    return F.when(is_number_text(text), F.when(has_exponent, scientific).otherwise(plain))
+    exponent = F.greatest(F.least(exponent, F.lit(10 * _MAX_DIGITS)), F.lit(-10 * _MAX_DIGITS))
+    point = F.length(int_digits) + exponent - leading_zeros
+    whole = F.substring(F.rpad(significant, F.greatest(point, F.lit(0)), "0"), 1, _MAX_DIGITS + 1)
+    value = (
+        F.when((significant == "") | (point <= 0), F.lit(0).cast("bigint"))
+        .when(point > _MAX_DIGITS, F.lit(None).cast("bigint"))
+        .otherwise(F.concat(sign, whole).try_cast("bigint"))
+    )
+    return F.when(is_number_text(text), value)
 
 
 def parse_count(text: Column) -> Column:

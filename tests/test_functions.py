@@ -92,3 +92,44 @@ def test_name_contains_wildcards(spark):
 def test_week_offset_and_label(spark):
     assert _one(spark, week_offset, [0, 6, 7, 27, -1], "int") == [1, 1, 2, 4, 0]
     assert _one(spark, cohort_label, [date(2026, 11, 2), date(2024, 10, 28)], "date") == ["02-Nov-26", "28-Oct-24"]
+
+
+def _truncated(text):
+    """Brute force: exact decimal value of valid number text truncated toward zero, else 0."""
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    if text is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return 0
+    try:
+        v = int(Decimal(text))
+    except (InvalidOperation, OverflowError):
+        return 0
+    return v if -(2**63) <= v < 2**63 else 0
+
+
+def test_count_truncation_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    digits = st.text("0123456789", min_size=0, max_size=22)
+    number = st.builds(
+        lambda sg, a, frac, e: f"{sg}{a}{frac}{e}",
+        st.sampled_from(["", "+", "-"]),
+        digits,
+        st.one_of(st.just(""), digits.map(lambda d: "." + d)),
+        st.one_of(st.just(""), st.builds(lambda c, s, n: f"{c}{s}{n}", st.sampled_from("eE"),
+                                         st.sampled_from(["", "+", "-"]), st.integers(0, 45))),
+    )
+    samples = []
+
+    @settings(max_examples=400, database=None, derandomize=True)
+    @given(st.one_of(number, st.text(max_size=6)))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    samples += ["9223372036854775807", "9223372036854775808", "-9223372036854775808",
+                "0.0000000000000000000012e22", "9.99999999999999999e2", "1e18", "1e19", "00012", "-0.5"]
+    got = _one(spark, parse_count, samples)
+    assert got == [_truncated(s) for s in samples]

@@ -133,3 +133,21 @@ def test_count_truncation_matches_brute_force(spark):
                 "0.0000000000000000000012e22", "9.99999999999999999e2", "1e18", "1e19", "00012", "-0.5"]
     got = _one(spark, parse_count, samples)
     assert got == [_truncated(s) for s in samples]
+
+
+def _money(text):
+    """Brute force: valid finite number text as decimal(18,6) (half up), else 0."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if text is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return Decimal(0)
+    v = Decimal(text).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    return v if abs(v) < Decimal("1e12") else Decimal(0)
+
+
+def test_money_matches_brute_force(spark):
+    samples = ["15.89", "+7", ".5", "5.", "-0.0000005", "0.0000015", "1.5e2", "2.5E-7", "999999999999.9999994",
+               "999999999999.9999995", "1000000000000", "-12.3456789", "1e11", "0e0", "00.10"]
+    got = _one(spark, parse_money, samples)
+    assert got == [_money(s) for s in samples]

@@ -123,3 +123,12 @@ def test_incremental_refresh_equals_rebuild_for_touched_ads(spark, sf0001):
         fresh.select(*[F.col(c).cast("decimal(18,6)") if c in ("spend", "revenue") else F.col(c) for c in cols])
     ).collect()))
     assert sorted(map(tuple, out.select(*cols).collect())) == expected
+
+
+def test_store_reads_prune_day_partitions(spark, sf0001):
+    store = FactStore(spark, fresh_dir(spark, "test-facts"))
+    store.initialize(read_table(spark, sf0001, "ad_daily"))
+    scan = store.read().where(F.col("date_start") == F.lit("2026-10-01").cast("date"))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_start" in plan and "2026-10-01" in plan
+    assert scan.count() == read_table(spark, sf0001, "ad_daily").where("date_start = date'2026-10-01'").count()

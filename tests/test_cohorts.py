@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from launchcohort.operators import cohorts as C
 from launchcohort.operators import reports as R
 from launchcohort.plans import cohorts as jobs
-from launchcohort.plans.oracles import sql_for
+from launchcohort.plans.reference_sql import sql_for
 from launchcohort.sources.tables import read_table
 from tests.fixtures import EDGE_AD_WEEKS, EDGE_DASHBOARD, EDGE_GRID, edge_daily
 

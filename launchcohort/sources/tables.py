@@ -103,17 +103,22 @@ def insight_report_scan(
     campaign: str = "Testing",
     date_preset: str | None = None,
     as_of: date | str | None = None,
+    rolling_days: int = 1,
 ) -> DataFrame:
     """The 14 report fields of landed ad-day rows for a date range and campaign text.
 
     Only rows whose report date is written exactly yyyy-MM-dd can fall inside a range.
-    The preset ``yesterday`` is the single day before ``as_of``.
+    The preset ``yesterday`` covers the ``rolling_days`` days before ``as_of`` (by default
+    just the day before; a longer window re-reads recent days whose late-attributed
+    conversions were revised).
     """
     if date_preset is not None:
         if date_preset != "yesterday":
             raise ValueError(f"unsupported date preset: {date_preset}")
-        day = (as_of if isinstance(as_of, date) else date.fromisoformat(str(as_of))) - timedelta(days=1)
-        since = until = day
+        if rolling_days < 1:
+            raise ValueError("rolling_days must be at least 1")
+        end = as_of if isinstance(as_of, date) else date.fromisoformat(str(as_of))
+        since, until = end - timedelta(days=rolling_days), end - timedelta(days=1)
     parsed = parse_iso_date(F.col("date_start"))
     return rows.where(
         date_range_filter(parsed, since, until) & parsed.isNotNull()

@@ -151,3 +151,12 @@ def test_money_matches_brute_force(spark):
                "999999999999.9999995", "1000000000000", "-12.3456789", "1e11", "0e0", "00.10"]
     got = _one(spark, parse_money, samples)
     assert got == [_money(s) for s in samples]
+
+
+def test_report_scan_presets(spark, sf001):
+    from launchcohort.sources.tables import insight_report_scan, read_table
+
+    rows = read_table(spark, sf001, "insight_rows")
+    assert insight_report_scan(rows, date_preset="yesterday", as_of="2026-12-01").count() == 0
+    two_weeks = insight_report_scan(rows, date_preset="yesterday", as_of="2026-11-30", rolling_days=14)
+    assert two_weeks.count() == insight_report_scan(rows, "2026-11-16", "2026-11-29").count() > 0

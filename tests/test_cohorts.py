@@ -131,9 +131,11 @@ def test_cohort_monday_and_weekday(spark):
 
 
 def test_plan_has_no_python_udf_and_prunes_columns(spark, sf001):
-    plan = jobs.cohort_ad_week(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    df = jobs.cohort_ad_week(spark, sf001)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "raw_actions" not in plan.split("ReadSchema")[1].split("\n")[0]
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and all("raw_actions" not in line and "updated_at" not in line for line in schemas)
 
 
 def test_edge_pivot_and_total(spark):
@@ -146,6 +148,7 @@ def test_edge_pivot_and_total(spark):
 def test_date_bounds_reach_the_scan(spark, sf001):
     from launchcohort.plans import served
 
-    plan = served.daily_fact_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    df = served.daily_fact_scan(spark, sf001)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(date_start,2026-01-01)" in plan
     assert "LessThanOrEqual(date_start,2026-03-31)" in plan

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from launchcohort.operators.delivery import page_slice, with_position
 from launchcohort.sources.tables import read_table, snapshot_query
 

@@ -171,16 +171,17 @@ def build_ad_weeks(
     """Daily facts to ad-week facts for each ad's first weeks after launch.
 
     ``daily`` needs the eleven cohort-input columns. The launch-day ids and names travel
-    through the ad-week aggregate as a struct (only launch-day rows carry one, so the collected
-    list holds one entry per launch-day row and stays tiny); collecting keeps the aggregate
-    hash-based, and the smallest entry breaks ties. A window over each ad's at most ``weeks``
+    through the ad-week aggregate as a struct (only launch-day rows carry one). They are
+    collected as a set, so repeated launch-day rows (as in unmerged landed reports) collapse in
+    the map-side partial aggregate and the set holds only the distinct launch-day ids and names;
+    collecting keeps the aggregate hash-based, and the smallest entry breaks ties. A window over each ad's at most ``weeks``
     rows spreads them to every week, so no second join is needed.
     """
     rows = testing_rows(daily.select(*COHORT_INPUT_COLUMNS), campaign)
     attached = attach_launch(rows, launch_date(rows))
     in_window = launch_window_filter(attached, bucket_days * weeks)
     weekly = with_weeks(in_window, bucket_days).withColumn("launch_dims", _launch_dims_struct())
-    summed = ad_week_rollup(weekly, [F.array_min(F.collect_list("launch_dims")).alias("launch_dims")])
+    summed = ad_week_rollup(weekly, [F.array_min(F.collect_set("launch_dims")).alias("launch_dims")])
     per_ad = Window.partitionBy("cohort_week", "ad_id")
     flagged = add_sticky_hit(add_hit_flag(add_roas(summed), min_purchases, min_roas))
     with_dims = flagged.withColumn("launch_dims", F.min("launch_dims").over(per_ad))

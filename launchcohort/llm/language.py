@@ -133,7 +133,8 @@ def fit_languages(docs: DataFrame, label: str = "lang", texts_per_language: int
         .withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") <= texts_per_language)
     )
-    texts = usable.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["_label", "_hash"]).join(F.broadcast(picked.drop("_rank")), ["_label", "_hash"])
+    texts = usable.withColumn("_hash", F.xxhash64("text")).join(F.broadcast(picked.drop("_rank")), ["_label", "_hash"])
+    texts = texts.dropDuplicates(["_label", "_hash"])
     measure = lambda texts: ([_profile(t).tobytes() if has_letter(t) else None for t in texts],)
     rows = measure_texts(texts, ["_label", "_hash"], "text", measure, "profile binary").filter("profile is not null").collect()
     if not rows:

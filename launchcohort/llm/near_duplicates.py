@@ -33,7 +33,7 @@ BAND_PLACES = 5
 DIFFERENT_PLACES = 98
 # Buckets are compared pair by pair once that takes so few pairs for each member, or after so many turns.
 PAIRS_PER_MEMBER = 4
-TURNS = 4
+TURNS = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ORDERS = np.random.default_rng(10).permuted(np.tile(np.arange(PLACES), (4096, 1)), axis=1).astype(np.uint8)
 _SKETCH = [f"s{i}" for i in range(PLACES // 16)]
@@ -132,7 +132,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _connect(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
     """Components of the documents that share buckets, or None if no two share one.
 
-    A turn compares one member of each bucket with all members outside its component, and takes it out.
+    A turn compares one member of each bucket, the one with most documents around it, with all members outside its component, and takes it out.
     Members of one component need no comparison, so buckets shrink until comparing the rest pair by
     pair costs no more than a few further turns.
     """
@@ -145,7 +145,7 @@ def _connect(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         if rest:
             chosen = buckets
         else:
-            first = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("_order"), *buckets.columns[1:]))
+            first = F.max(F.struct(*buckets.columns[1:]))
             chosen = buckets.groupBy("bucket").agg(first.alias("one")).select("bucket", *[f"one.{c}" for c in buckets.columns[1:]])
         x, y = buckets.alias("x"), chosen.alias("y")
         low, high = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
@@ -179,9 +179,14 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     named = signed.filter("id is not null and content is not null")
     contents = named.groupBy("content").agg(F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("one"))
     contents = staged(contents.select("content", "one.*"), "contents")
-    members = contents.select(F.explode("bands").alias("bucket"), "id", "n_shingles", *[F.col("sketch")[i].alias(c) for i, c in enumerate(_SKETCH)])
-    shared = members.groupBy("bucket").agg(F.min("id").alias("_low"), F.max("id").alias("_high")).filter("_low <> _high")
-    buckets = staged(members.join(shared.select("bucket"), "bucket").withColumn("component", F.col("id")), "buckets")
+    members = contents.select(F.explode("bands").alias("bucket"), "id")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("_low"), F.max("id").alias("_high")).filter("_low <> _high")
+    shared = staged(members.join(shared.select("bucket", "size"), "bucket"), "shared-buckets")
+    # A member with many others around it is compared first: the original that near copies were made from.
+    known = contents.groupBy("id").agg(F.min(F.struct("n_shingles", "sketch")).alias("one"))
+    known = known.select("id", "one.n_shingles", *[F.col("one.sketch")[i].alias(c) for i, c in enumerate(_SKETCH)])
+    around = shared.groupBy("id").agg(F.sum("size").alias("around")).join(known, "id")
+    buckets = staged(shared.drop("size").join(around, "id").withColumn("component", F.col("id")).select("bucket", "around", *known.columns, "component"), "buckets")
     texts = rows.join(buckets.select("id").distinct(), "id")
     sets = measure_texts(texts, ["id"], "text", lambda ts: ([shingles(t).view(np.int64) for t in ts],), "shingles array<bigint>")
     groups = _connect(buckets, staged(sets, "shingles"))

@@ -16,6 +16,7 @@ from launchcohort.functions.numbers import count_or_null, money_or_null
 from launchcohort.schemas import ACTION, ACTION_LIST, MONEY
 from launchcohort.settings import PURCHASE_PATTERN
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _empty_list() -> Column:
@@ -35,10 +36,13 @@ def actions_or_empty(json_text: Column) -> Column:
     into a one-element list. A list holding a non-object element is parsed element by element
     (a rare second pass), and such an element becomes (null, null).
     """
-    whole = F.from_json(json_text, ACTION_LIST)
+    # Inside an object, text after the end of the list makes the whole invalid.
+    wrapped = F.concat(F.lit('{"l":'), json_text, F.lit("}"))
+    inside = lambda kind: F.from_json(wrapped, T.StructType([T.StructField("l", kind)]), STRICT)["l"]
+    whole = inside(ACTION_LIST)
     by_element = F.transform(
-        F.from_json(json_text, T.ArrayType(T.StringType())),
-        lambda e: F.coalesce(F.from_json(e, ACTION), _null_pair()),
+        inside(T.ArrayType(T.StringType())),
+        lambda e: F.coalesce(F.from_json(e, ACTION, STRICT), _null_pair()),
     )
     parsed = F.transform(F.coalesce(whole, by_element), lambda a: F.coalesce(a, _null_pair()))
     is_list_text = F.coalesce(json_text.rlike(r"^\s*\["), F.lit(False))
@@ -56,30 +60,32 @@ def purchase_count(actions: Column, pattern: str = PURCHASE_PATTERN, exact: bool
     """Sum of the matching elements' values, each truncated toward zero before summing.
 
     ``actions`` is a typed list (see actions_or_empty). Elements whose type is null or whose
-    value is not a number add 0; an empty list gives 0. With ``exact`` the type must equal the
+    value is not a number add 0; an empty list gives 0, as does a sum beyond a bigint. With ``exact`` the type must equal the
     pattern (case-sensitive) instead of containing it in any case.
     """
     hits = F.filter(actions, _matches(pattern, exact))
-    return F.aggregate(
+    total = F.aggregate(
         hits,
-        F.lit(0).cast("bigint"),
-        lambda acc, a: acc + F.coalesce(count_or_null(a["value"]), F.lit(0).cast("bigint")),
+        F.lit(0).cast("decimal(38,0)"),
+        lambda acc, a: (acc + F.coalesce(count_or_null(a["value"]), F.lit(0).cast("bigint"))).cast("decimal(38,0)"),
     )
+    return F.coalesce(total.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def purchase_value(actions: Column, pattern: str = PURCHASE_PATTERN, exact: bool = False) -> Column:
     """Exact decimal sum of the matching elements' values, without truncation.
 
     Values that are not a finite number within decimal(18,6) (``nan``, ``n/a``, ``1e400``)
-    add 0.
+    add 0. A sum beyond that range gives 0, like any other amount that is out of range.
     """
     hits = F.filter(actions, _matches(pattern, exact))
     zero = F.lit(0).cast(MONEY)
-    return F.aggregate(
+    total = F.aggregate(
         hits,
-        zero,
-        lambda acc, a: (acc + F.coalesce(money_or_null(a["value"]), zero)).cast(MONEY),
+        F.lit(0).cast("decimal(38,6)"),
+        lambda acc, a: (acc + F.coalesce(money_or_null(a["value"]), zero)).cast("decimal(38,6)"),
     )
+    return F.coalesce(total.try_cast(MONEY), zero)
 
 
 def purchase_types(actions: Column, pattern: str = PURCHASE_PATTERN) -> Column:

@@ -43,8 +43,9 @@ def page_slice(df: DataFrame, order_by: list[str], page: int, page_size: int) ->
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     first = (page - 1) * page_size + 1
-    numbered = with_position(df, order_by)
-    return numbered.where(F.col("seq").between(first, first + page_size - 1))
+    rows = df.orderBy(*order_by).offset(first - 1).limit(page_size)
+    place = F.row_number().over(Window.orderBy(*order_by))  # of one page at most
+    return rows.withColumn("seq", (place + first - 1).cast("bigint"))
 
 
 def append_batches(*batches: DataFrame) -> DataFrame:

@@ -149,10 +149,12 @@ def derive_missing_metrics(
     derived_p = purchase_count(actions_or_empty(F.col(actions_col)))
     derived_r = purchase_value(actions_or_empty(F.col(values_col)))
     has_p, has_r = "purchases" in df.columns, "revenue" in df.columns
-    counts = df.agg(
-        (F.count("purchases") if has_p else F.lit(0)).alias("p"),
-        (F.count("revenue") if has_r else F.lit(0)).alias("r"),
-    ).first()
+    counts = {"p": 0, "r": 0}
+    if has_p or has_r:
+        counts = df.agg(
+            (F.count("purchases") if has_p else F.lit(0)).alias("p"),
+            (F.count("revenue") if has_r else F.lit(0)).alias("r"),
+        ).first()
     p = derived_p if counts["p"] == 0 else F.coalesce(F.col("purchases"), F.lit(0))
     r = derived_r if counts["r"] == 0 else F.coalesce(F.col("revenue"), F.lit(0))
     return df.withColumns({

@@ -7,24 +7,25 @@ partition overwrite:
 2. only those store partitions are read (partition pruning);
 3. stored and incoming rows are unioned and reduced per key (a partial aggregate, so a hot
    key is reduced map-side before the shuffle);
-4. the merged partitions are written with dynamic partition overwrite, which replaces exactly
-   the partitions present in the written data at job commit.
+4. the merged partitions are written to a folder beside the store, and then into the store with
+   dynamic partition overwrite, which replaces exactly the partitions present in the written data.
 
-Every stored row outside the touched partitions is never read or rewritten. A job that stops
-before its commit leaves the store untouched; the commit replaces partition by partition, so
-each partition is either the old or the new one, and a rerun (merges are replay-safe: the same
-incoming rows merged twice give the same table) finishes a partial commit.
+Every stored row outside the touched partitions is never read or rewritten. A job that stops before
+the folder is complete leaves the store untouched. One that stops while partitions are replaced leaves
+the complete folder, and whoever opens the store next replaces them again from there. A new store
+counts as existing once its first load has ended; until then a rerun starts it afresh.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from launchcohort.runtime import fresh_dir, path_exists, remove_own_dir, run_timestamp
+from launchcohort.runtime import fresh_dir, folder_names, path_exists, remove_own_dir, run_timestamp, write_marker
 from launchcohort.schemas import (
     AD_DAILY,
     AD_DAILY_COLUMNS,
@@ -66,16 +67,6 @@ def _write_partitioned(df: DataFrame, path: str, partition: str) -> None:
     _clustered(df, partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
 
 
-def _swap_in(spark: SparkSession, staged: str, target: str, partition: str, columns: list[str]) -> None:
-    (
-        _clustered(spark.read.parquet(staged).select(*columns), partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
-
-
 class _PartitionedStore:
     partition: str
     key: list[str]
@@ -86,7 +77,31 @@ class _PartitionedStore:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether a first load has ended; replacements that were cut short are finished first."""
+        waiting = f"{self.path}.changes"
+        for name in folder_names(self.spark, waiting):
+            files = folder_names(self.spark, f"{waiting}/{name}")
+            if "_SUCCESS" in files and "_APPLIED" not in files:
+                self._apply(f"{waiting}/{name}", name.split("-")[0])
+                write_marker(self.spark, f"{waiting}/{name}/_APPLIED")
+        return path_exists(self.spark, f"{self.path}/_LOADED")
+
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
+        """Writes rows by partition: ``dynamic`` replaces the partitions they have, ``static`` all."""
+        rows = _clustered(rows.select(*self.columns), self.partition)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(self.partition).parquet(path)
+
+    def _apply(self, change: str, mode: str) -> None:
+        rows = self.spark.read.schema(self.schema()).parquet(change)
+        self._write(rows, self.path, mode)
+        write_marker(self.spark, f"{self.path}/_LOADED")
+
+    def _change(self, rows: DataFrame, mode: str) -> None:
+        """Writes rows beside the store, complete, before they replace what is stored."""
+        change = f"{self.path}.changes/{mode}-{uuid.uuid4().hex}"
+        _write_partitioned(rows.select(*self.columns), change, self.partition)
+        self._apply(change, mode)
+        remove_own_dir(self.spark, change)
 
     def schema(self):
         raise NotImplementedError
@@ -100,48 +115,37 @@ class _PartitionedStore:
     def write_all(self, rows: DataFrame) -> None:
         """Replaces the whole store (every old partition goes) with the rows.
 
-        A new store is written directly. An existing one is replaced from staged data, since
+        A new store is written directly. An existing one is replaced from complete data, since
         the rows may be computed from the store itself.
         """
-        if not self.exists():
-            _write_partitioned(rows.select(*self.columns), self.path, self.partition)
-            return
-        staged = fresh_dir(self.spark, "store-replace")
-        _write_partitioned(rows.select(*self.columns), staged, self.partition)
-        (
-            _clustered(self.spark.read.parquet(staged).select(*self.columns), self.partition)
-            .write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy(self.partition).parquet(self.path)
-        )
-        remove_own_dir(self.spark, staged)
+        if self.exists():
+            self._change(rows, "static")
+        else:
+            self._write(rows, self.path, "static")
+            write_marker(self.spark, f"{self.path}/_LOADED")
 
     def _merge_partitions(self, incoming: DataFrame, reduce, base: DataFrame | None = None) -> MergeReport:
         """Reads the partitions the incoming rows touch, reduces per key, swaps them in.
 
         The touched partition values are one small distinct query (bounded by the number of
-        partition values, e.g. days). The merged rows are written straight into the store with
-        dynamic partition overwrite: tasks write to a staging folder Spark keeps inside the
-        store, and only the job commit replaces the touched partitions, after every read of
-        them has finished.
+        partition values, e.g. days). A store that is created takes the other partitions of
+        ``base`` as they are.
         """
         incoming = incoming.select(*self.columns)
         touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
-        creating = base is not None and not self.exists()
+        exists = self.exists()
+        creating = base is not None and not exists
         if not touched and not creating:
             return MergeReport([], 0)
-        if creating:
-            old = base.select(*self.columns)
-        else:
-            old = self._stored().where(F.col(self.partition).isin(touched)).select(*self.columns)
-        merged = reduce(old, incoming).select(*self.columns)
+        stored = (base if creating else self._stored()).select(*self.columns)
+        within = F.col(self.partition).isin(touched)
         seen = Observation(f"merge-{self.partition}")
-        (
-            _clustered(merged.observe(seen, F.count(F.lit(1)).alias("n")), self.partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self.path)
-        )
+        merged = reduce(stored.where(within), incoming).select(*self.columns).observe(seen, F.count(F.lit(1)).alias("n"))
+        if exists:
+            self._change(merged, "dynamic")
+        else:
+            self._write(merged.unionByName(stored.where(~within)) if creating else merged, self.path, "dynamic")
+            write_marker(self.spark, f"{self.path}/_LOADED")
         return MergeReport(sorted(touched), int(seen.get["n"]))
 
 
@@ -210,9 +214,7 @@ class FactStore(_PartitionedStore):
 
         def reduce(old: DataFrame, new: DataFrame) -> DataFrame:
             tagged = old.withColumn("_stored", F.lit(1)).unionByName(new.withColumn("_stored", F.lit(0)))
-            others = [c for c in self.columns if c not in self.key] + ["_stored"]
-            rank = F.struct(*[F.col(c) for c in LINEAGE], F.col("_stored"), *[F.col(c) for c in payload])
-            picked = tagged.groupBy(*self.key).agg(F.max_by(F.struct(*others), rank).alias("r"))
+            picked = tagged.groupBy(*self.key).agg(F.max(F.struct(*LINEAGE, "_stored", *payload, "updated_at")).alias("r"))
             return picked.select(*self.key, "r.*").drop("_stored")
 
         return self._merge_partitions(incoming, reduce, None if base is None else self.without_lineage(base))
@@ -289,15 +291,12 @@ class SnapshotStore(_PartitionedStore):
         content = kept.where(F.col(self.partition).isin(affected)).unionByName(fresh)
         _write_partitioned(content, staged, self.partition)
         filled = set(_partition_values(self.spark, staged, self.partition)) if path_exists(self.spark, staged) else set()
+        content = self.spark.read.schema(self.schema()).parquet(staged)
         if filled >= set(affected):
-            _swap_in(self.spark, staged, self.path, self.partition, self.columns)
+            self._change(content, "dynamic")
         else:
-            full = fresh_dir(self.spark, "replace-ads-full")
-            _write_partitioned(kept.unionByName(fresh), full, self.partition)
-            self.write_all(self.spark.read.parquet(full))
-            remove_own_dir(self.spark, full)
-        if path_exists(self.spark, staged):
-            remove_own_dir(self.spark, staged)
+            self._change(kept.where(~F.col(self.partition).isin(affected)).unionByName(content.select(*self.columns)), "static")
+        remove_own_dir(self.spark, staged)
 
     def replace_all(self, ad_weeks: DataFrame, run_ts: datetime | None = None) -> None:
         """Replaces the whole snapshot with a fresh build; stale cohorts disappear."""

@@ -21,33 +21,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# The landed tables are parse-heavy (JSON bodies and action lists, metric text) and the daily
-# facts feed every cohort job, so a read of them that arrives in fewer splits than the cluster
-# has cores is spread out first.
-SPREAD_TABLES = {"insight_rows", "insight_pages", "ad_daily"}
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin spreads input that arrives in fewer splits than the default parallelism.
-
-    Large inputs arrive in many file splits and are left alone (no shuffle); a table landed
-    as one or two big row groups would otherwise be parsed by one or two tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Every column of a named table, with its declared schema; a missing table raises."""
+    """Every stored column of a named table, declared ones with their types; a missing table raises."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     df = reader.parquet(table_path(tables_dir, name))
     if schema is not None:
-        df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    if name in SPREAD_TABLES:
-        df = spread_small_input(df)
+        others = [c for c in df.columns if c not in schema.names]
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *others)
     return df
 
 

@@ -132,3 +132,34 @@ def test_store_reads_prune_day_partitions(spark, sf0001):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_start" in plan and "2026-10-01" in plan
     assert scan.count() == read_table(spark, sf0001, "ad_daily").where("date_start = date'2026-10-01'").count()
+
+
+def _numbers(store):
+    return sorted((r.ad_id, str(r.date_start), r.purchases) for r in store.read().collect())
+
+
+def test_first_load_that_was_cut_short_is_started_afresh(spark, sf0001):
+    from launchcohort.plans.loads import seed_fact_store
+    from launchcohort.sinks.stores import FactStore
+
+    whole = seed_fact_store(spark, sf0001)
+    part = FactStore(spark, fresh_dir(spark, "cut-short"))
+    rows = whole._stored()
+    part._write(rows.limit(20), part.path, "dynamic")  # stopped before the load ended
+    assert not part.exists()
+    part.write_all(rows)
+    assert _numbers(part) == _numbers(whole)
+
+
+def test_replacement_that_was_cut_short_is_finished(spark, sf0001):
+    from launchcohort.plans.loads import seed_fact_store
+    from launchcohort.runtime import remove_own_dir
+    from launchcohort.sinks.stores import _write_partitioned
+
+    store = seed_fact_store(spark, sf0001)
+    before = _numbers(store)
+    day = store.read().select("date_start").first()[0]
+    rows = store._stored().where(F.col("date_start") == day).select(*store.columns)
+    _write_partitioned(rows, f"{store.path}.changes/dynamic-test", "date_start")
+    remove_own_dir(spark, f"{store.path}/date_start={day}")  # stopped between deleting and replacing the day
+    assert _numbers(store) == before

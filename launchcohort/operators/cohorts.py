@@ -8,7 +8,8 @@ is sticky from its week on. Ids and names are frozen as they were on the launch
 
 Plan shape: the launch is a partial (map-side combined) aggregate per ad, joined back to the
 daily rows on ``ad_id``; adaptive execution broadcasts it when its runtime size is small and
-otherwise uses a sort-merge join whose skewed partitions it splits. The ad-week sums are again
+otherwise uses a sort-merge join. Facts hold one row per ad and day, so no id is hot there; unmerged
+report rows are summed per ad and day first (``ad_day_totals``). The ad-week sums are again
 partial aggregates, so a hot ad never lands in one task unreduced. The only window runs over
 the aggregated ad-weeks (at most four rows per ad and cohort).
 """
@@ -160,6 +161,20 @@ def attach_launch_dims(weeks: DataFrame, dims: DataFrame) -> DataFrame:
     return weeks.join(dims, "ad_id", "left").select(*AD_WEEK_COLUMNS)
 
 
+def ad_day_totals(daily: DataFrame, campaign: str | None = CAMPAIGN_FILTER) -> DataFrame:
+    """Unmerged report rows summed to at most two rows for each ad and day: with and without spend.
+
+    They build the same ad-weeks, but an ad id that many rows share (the empty one) is summed
+    before any join on the id. The smallest ids and names of the day are kept.
+    """
+    spent = F.coalesce(F.col("spend") > 0, F.lit(False)).alias("spent")
+    totals = testing_rows(daily.select(*COHORT_INPUT_COLUMNS), campaign).groupBy("ad_id", "date_start", spent).agg(
+        F.min(F.struct(*DIM_FIELDS)).alias("dims"),
+        *[F.sum(c).alias(c) for c in ("impressions", "spend", "purchases", "revenue")],
+    )
+    return totals.select("ad_id", "date_start", "dims.*", "impressions", "spend", "purchases", "revenue")
+
+
 def build_ad_weeks(
     daily: DataFrame,
     campaign: str | None = CAMPAIGN_FILTER,
@@ -171,17 +186,15 @@ def build_ad_weeks(
     """Daily facts to ad-week facts for each ad's first weeks after launch.
 
     ``daily`` needs the eleven cohort-input columns. The launch-day ids and names travel
-    through the ad-week aggregate as a struct (only launch-day rows carry one). They are
-    collected as a set, so repeated launch-day rows (as in unmerged landed reports) collapse in
-    the map-side partial aggregate and the set holds only the distinct launch-day ids and names;
-    collecting keeps the aggregate hash-based, and the smallest entry breaks ties. A window over each ad's at most ``weeks``
+    through the ad-week aggregate as a struct (only launch-day rows carry one), of which the
+    smallest is kept. A window over each ad's at most ``weeks``
     rows spreads them to every week, so no second join is needed.
     """
     rows = testing_rows(daily.select(*COHORT_INPUT_COLUMNS), campaign)
     attached = attach_launch(rows, launch_date(rows))
     in_window = launch_window_filter(attached, bucket_days * weeks)
     weekly = with_weeks(in_window, bucket_days).withColumn("launch_dims", _launch_dims_struct())
-    summed = ad_week_rollup(weekly, [F.array_min(F.collect_set("launch_dims")).alias("launch_dims")])
+    summed = ad_week_rollup(weekly, [F.min("launch_dims").alias("launch_dims")])
     per_ad = Window.partitionBy("cohort_week", "ad_id")
     flagged = add_sticky_hit(add_hit_flag(add_roas(summed), min_purchases, min_roas))
     with_dims = flagged.withColumn("launch_dims", F.min("launch_dims").over(per_ad))

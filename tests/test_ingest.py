@@ -48,6 +48,12 @@ def test_page_scan_flattens_successful_pages(spark):
     assert json.loads(rows[3].actions) == {"action_type": "purchase", "value": "1"}
 
 
+def test_page_keeps_elements_beside_one_that_is_no_object(spark):
+    body = '{"data": [{"ad_id": "1", "spend": 2}, 5, null, {"ad_id": "2"}]}'  # made up for the test
+    rows = insight_page_scan(spark.createDataFrame([(1, 10, 1, T0, 200, body)], INSIGHT_PAGES)).orderBy("element_no").collect()
+    assert [(r.element_no, r.ad_id, r.spend) for r in rows] == [(1, "1", "2"), (2, None, None), (3, None, None), (4, "2", None)]
+
+
 def test_page_elements_normalise_with_key_rules(spark):
     elements = insight_page_scan(_pages(spark))
     norm = N.normalize_insights(elements, carry=["page_id", "element_no"]).collect()

@@ -152,3 +152,11 @@ def test_date_bounds_reach_the_scan(spark, sf001):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(date_start,2026-01-01)" in plan
     assert "LessThanOrEqual(date_start,2026-03-31)" in plan
+
+
+def test_day_totals_build_the_same_ad_weeks(spark, sf001):
+    daily = read_table(spark, sf001, "ad_daily").where("campaign_id = '120900000000000001'")
+    shared = daily.withColumn("ad_id", F.lit(""))
+    rows = daily.unionByName(daily).unionByName(shared)
+    plain, summed = (sorted(C.build_ad_weeks(d).collect(), key=repr) for d in (rows, C.ad_day_totals(rows)))
+    assert plain and summed == plain

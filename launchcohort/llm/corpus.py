@@ -19,6 +19,8 @@ from launchcohort.runtime import fresh_dir
 
 # Texts of about this many bytes are measured together.
 SLICE_BYTES = 2 << 20
+# Up to this many rows of one or two numbers are sent to every task (some 100 MB there).
+SENT_ROWS = 2_000_000
 
 _UPPER = bytes(range(65, 91))
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
@@ -42,6 +44,14 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent(rows: DataFrame, most: int = SENT_ROWS) -> DataFrame:
+    """``rows`` for a join that leaves the other side in place, if there are at most ``most`` of them.
+
+    More rows are joined by a shuffle. They are counted first, so they should be staged.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def alphanumeric_words(text: bytes | None) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and non-ASCII characters; none for null."""
     return text.translate(_WORD_CHARS).split() if text else []

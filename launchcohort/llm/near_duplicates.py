@@ -20,23 +20,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchcohort.llm.corpus import measure_texts, read, spaced_words, staged
+from launchcohort.llm.corpus import measure_texts, read, sent, spaced_words, staged
 
 SHINGLE_WORDS = 5
 # Two documents are linked when they share at least this percentage of their united shingles.
 SIMILAR_PERCENT = 75
-PLACES = 256
+PLACES = 512
 # Documents at the threshold miss each other in all 51 bands of 5 places about once in a million times.
+BANDS = 51
 BAND_PLACES = 5
-# Four bits of each place make a sketch. At the threshold 60 places differ in it on average, with a
-# standard deviation of 6.8, so pairs with more than this are dissimilar and their sets need no comparison.
-DIFFERENT_PLACES = 98
+# Two bits of each place make a sketch. At the threshold 96 places differ in it on average, with a
+# standard deviation of 8.8, and more than this about once in a million times. Other pairs with more are
+# dissimilar, and their sets need no comparison.
+DIFFERENT_PLACES = 138
 # Buckets are compared pair by pair once that takes so few pairs for each member, or after so many turns.
 PAIRS_PER_MEMBER = 4
 TURNS = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_ORDERS = np.random.default_rng(10).permuted(np.tile(np.arange(PLACES), (4096, 1)), axis=1).astype(np.uint8)
-_SKETCH = [f"s{i}" for i in range(PLACES // 16)]
+_ORDERS = np.random.default_rng(10).permuted(np.tile(np.arange(PLACES), (4096, 1)), axis=1).astype(np.uint16)
+_SKETCH = [f"s{i}" for i in range(PLACES // 32)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -58,31 +60,31 @@ def shingles(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The smallest rank and fraction (upper and lower half of a number) in each place."""
     places = np.full(PLACES, np.iinfo(np.uint64).max, np.uint64)
-    orders, turn = hashes & np.uint64(4095), (hashes >> np.uint64(12)).astype(np.uint8)
-    for rank in range(PLACES):
-        fraction = _mixed(hashes + np.uint64(rank)) >> np.uint64(32)
-        np.minimum.at(places, _ORDERS[orders, rank] ^ turn, np.uint64(rank << 32) | fraction)
-        if places.max() < (rank + 1) << 32:
-            break
+    orders, turn = hashes & np.uint64(4095), (hashes >> np.uint64(12) & np.uint64(PLACES - 1)).astype(np.uint16)
+    rank, step = 0, 1 + 2 * PLACES // len(hashes)  # small sets take several ranks at once
+    while rank < PLACES and places.max() >= rank << 32:
+        ranks = np.arange(rank, min(rank + step, PLACES), dtype=np.uint64)
+        fraction = _mixed(hashes[:, None] + ranks) >> np.uint64(32)
+        np.minimum.at(places, _ORDERS[orders, rank : rank + step] ^ turn[:, None], ranks << np.uint64(32) | fraction)
+        rank += step
     return places
 
 
 def _bands(places: np.ndarray) -> np.ndarray:
-    columns = places[: PLACES // BAND_PLACES * BAND_PLACES].reshape(-1, BAND_PLACES).T
+    columns = places[: BANDS * BAND_PLACES].reshape(-1, BAND_PLACES).T
     return reduce(lambda done, following: _mixed(done ^ following), columns, np.arange(columns.shape[1], dtype=np.uint64)).view(np.int64)
 
 
 def _sketch(places: np.ndarray) -> np.ndarray:
-    halves = (places & np.uint64(15)).astype(np.uint8).reshape(-1, 2)
-    return (halves[:, 0] << 4 | halves[:, 1]).view(np.int64)
+    pairs = (places & np.uint64(3)).astype(np.uint8).reshape(-1, 4)
+    return (pairs << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).view(np.int64)
 
 
 def _different_places(a: Column, b: Column) -> Column:
-    """How many of the 16 four-bit places in two whole numbers differ."""
+    """How many of the 32 two-bit places in two whole numbers differ."""
     bits = a.bitwiseXOR(b)
     bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-    return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x5555555555555555)))
 
 
 def _signed(texts: list[bytes | None]) -> tuple[list, ...]:
@@ -121,9 +123,14 @@ def group_links(links: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough.
+
+    The sets of ``a`` travel to those of ``b``; sets that no pair asks for stay where they are.
+    """
+    pairs = staged(pairs, "pairs")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    asked = side("b").join(sent(pairs.select("b")), "b", "left_semi")
+    both = side("a").join(sent(pairs), "a").join(asked, "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     united = F.size("of_a") + F.size("of_b") - shared
     return both.filter(100 * shared >= SIMILAR_PERCENT * united).select("a", "b")
@@ -151,8 +158,9 @@ def _connect(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         low, high = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
         different = reduce(Column.__add__, [_different_places(F.col(f"x.{c}"), F.col(f"y.{c}")) for c in _SKETCH])
         new = (F.col("x.component") != F.col("y.component")) & (100 * low >= SIMILAR_PERCENT * high) & (different <= DIFFERENT_PLACES)
-        met = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & new)
-        pairs = met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        once = F.col("x.id") < F.col("y.id") if rest else F.lit(True)
+        met = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & new & once)
+        pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
         found = staged(_similar(pairs, sets), "similar")
         links = found if links is None else links.unionByName(found)
         groups = group_links(links)
@@ -187,7 +195,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     known = known.select("id", "one.n_shingles", *[F.col("one.sketch")[i].alias(c) for i, c in enumerate(_SKETCH)])
     around = shared.groupBy("id").agg(F.sum("size").alias("around")).join(known, "id")
     buckets = staged(shared.drop("size").join(around, "id").withColumn("component", F.col("id")).select("bucket", "around", *known.columns, "component"), "buckets")
-    texts = rows.join(buckets.select("id").distinct(), "id")
+    texts = rows.join(sent(staged(buckets.select("id").distinct(), "candidates")), "id")
     sets = measure_texts(texts, ["id"], "text", lambda ts: ([shingles(t).view(np.int64) for t in ts],), "shingles array<bigint>")
     groups = _connect(buckets, staged(sets, "shingles"))
     same_id = named.join(contents.select("content", F.col("id").alias("first")), "content").select("id", "first", "n_shingles")

@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from launchcohort.llm.corpus import sent, staged
+
 # Equal payloads of fewer bytes are each written in full.
 SHARED_BYTES = 1000
+# Up to this many payloads that several records hold are sent to every task (some 50 MB there).
+SENT_PAYLOADS = 200_000
 # Size that WARC files are cut to, before compression.
 FILE_BYTES = 32 << 20
 _END = "\r\n\r\n"
@@ -119,12 +123,15 @@ def write_warc(records: DataFrame, path: str, rank: str) -> None:
 
     Of records with equal payloads of at least ``SHARED_BYTES``, the one with the largest ``rank`` (an SQL
     expression over the records; ties: the larger record id) is the response and the others revisit it.
+    The records are read twice: once for their digests and sizes, and once to be written.
     """
-    named = records.withColumn("_rank", F.struct(F.expr(rank).alias("rank"), "record_id"))
+    ranked = F.struct(F.expr(rank).alias("rank"), "record_id").alias("_rank")
+    sizes = (F.length("http_header") + F.col("payload_bytes")).alias("size")
+    named = staged(records.select("payload_digest", "payload_bytes", ranked, sizes), "payloads")
     held = named.filter(F.col("payload_bytes") >= SHARED_BYTES).groupBy("payload_digest").agg(F.max("_rank").alias("_first"), F.count("*").alias("_n"))
     shared = held.filter("_n > 1").select(F.col("payload_digest").alias("_digest"), F.col("_first.record_id").alias("_first"))
     on = (F.col("payload_digest") == F.col("_digest")) & (F.col("payload_bytes") >= SHARED_BYTES)
-    known = named.join(shared, on, "left")
+    known = records.join(sent(staged(shared, "shared-payloads"), SENT_PAYLOADS), on, "left")
     revisit = F.coalesce(F.col("_first") != F.col("record_id"), F.lit(False))
     block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
     date = F.regexp_replace("captured", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
@@ -144,6 +151,6 @@ def write_warc(records: DataFrame, path: str, rank: str) -> None:
         line("Content-Length", F.length(block)),
         F.lit(_END),
     )
-    size = records.agg(F.sum(F.length("payload") + F.length("http_header"))).first()[0] or 0
+    size = named.agg(F.sum("size")).first()[0] or 0
     rows = known.select(F.concat(header.cast("binary"), block).cast("string").alias("value"), F.col("record_id"))
     rows.repartition(int(size // FILE_BYTES) + 1, "record_id").select("value").write.option("lineSep", _END).option("compression", "gzip").text(path)

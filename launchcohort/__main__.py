@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--as-of", required=True)
         p.add_argument("--lookback-days", type=int, default=365)
     d.add_argument("--pages", required=True)
+    d.add_argument("--arrived-since", help="read only pages that arrived at this time or later")
     b.add_argument("--rows", required=True)
     b.add_argument("--facts", required=True)
     b.add_argument("--since", required=True)
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         print(f"landed={result.landed} skipped={result.skipped} partitions={len(result.merge.partitions)}")
         return
     if args.job == "daily":
-        result = load_pages(facts, spark.read.parquet(args.pages))
+        result = load_pages(facts, spark.read.parquet(args.pages), arrived_since=args.arrived_since)
         print(f"landed={result.landed} skipped={result.skipped} partitions={len(result.merge.partitions)}")
     snapshot = SnapshotStore(spark, args.snapshot)
     rebuild(spark, facts.read(), snapshot, args.export, args.as_of, args.lookback_days)

@@ -7,6 +7,7 @@ Each job works on a fact store created for the run from the tables folder's ``ad
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,15 @@ def load_rows(store: FactStore, rows: DataFrame, since=None, until=None, base: D
     return LoadResult(store, report, int(metrics["landed"]), int(metrics["skipped"]))
 
 
-def load_pages(store: FactStore, pages: DataFrame, base: DataFrame | None = None) -> LoadResult:
+def load_pages(store: FactStore, pages: DataFrame, base: DataFrame | None = None, arrived_since: datetime | str | None = None) -> LoadResult:
     """Flattens landed pages (declared schema), normalises and merges their elements.
 
     Per ad-day the element with the latest fetched_at wins, then the greatest page_id, then the
-    later element of the page; error pages and empty pages add nothing.
+    later element of the page; error pages and empty pages add nothing. With ``arrived_since``, only pages
+    that arrived then or later are read: enough for a store that already holds the earlier ones.
     """
+    if arrived_since:
+        pages = pages.where(F.col("fetched_at") >= F.lit(arrived_since).cast("timestamp"))
     elements = insight_page_scan(pages)
     normalized, seen = N.normalize_counted(elements, carry=PAGE_ARRIVAL)
     report = store.merge(normalized, PAGE_ARRIVAL, base=base)

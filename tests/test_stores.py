@@ -163,3 +163,18 @@ def test_replacement_that_was_cut_short_is_finished(spark, sf0001):
     _write_partitioned(rows, f"{store.path}.changes/dynamic-test", "date_start")
     remove_own_dir(spark, f"{store.path}/date_start={day}")  # stopped between deleting and replacing the day
     assert _numbers(store) == before
+
+
+def test_load_of_new_pages_gives_the_same_facts(spark, sf0001):
+    pages = read_table(spark, sf0001, "insight_pages")
+    middle = pages.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    whole, grown = loads.new_fact_store(spark), loads.new_fact_store(spark)
+    every = loads.load_pages(whole, pages)
+    loads.load_pages(grown, pages.where(F.col("fetched_at") < F.lit(middle)))
+    later = loads.load_pages(grown, pages, arrived_since=middle)
+    facts = [sorted(map(repr, s.read().drop("updated_at").collect())) for s in (whole, grown)]
+    assert facts[0] == facts[1] and 0 < later.landed < every.landed
+
+
+def test_audit_of_an_unknown_fetch_is_empty(spark, sf0001):
+    assert rebuilds.audit_run(spark, sf0001, requested="2020-01-01").count() == 0

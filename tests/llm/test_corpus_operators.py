@@ -69,7 +69,14 @@ def test_repeated_lines_go(docs, rows):
     found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert found[0].text == rows[0][1] and found[1].text == "" and found[2].text == ""
     assert found[11].text == rows[11][1].split("\n")[0] and found[11].removed_lines == 2
-    assert all(found[i].text == rows[i][1] for i in (3, 4, 5, 6, 7, 8, 9, 10))
+    assert all(found[i].text == rows[i][1] for i in (3, 4, 5, 6, 7, 9, 10)) and found[8].text == ""
+
+
+def test_repeated_short_lines_go(spark):
+    lines = ["Home", "ha " * 200, "全ての行は一つの語である。", "", " \t", "Home page"]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines + ["page"])), (3, "home\n\nHome")], "doc_id bigint, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert found == {1: ("\n".join(lines), 0), 2: ("\n \t\npage", 4), 3: ("", 2)}
 
 
 def test_mix_meets_targets(spark, docs):

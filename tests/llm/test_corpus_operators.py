@@ -79,6 +79,13 @@ def test_repeated_short_lines_go(spark):
     assert found == {1: ("\n".join(lines), 0), 2: ("\n \t\npage", 4), 3: ("", 2)}
 
 
+def test_line_with_one_replaced_word_goes(spark):
+    words = VOCABULARY[:12]
+    other = words[:5] + VOCABULARY[20:27]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:6] + ["replaced"] + words[7:])), (3, " ".join(other))], "doc_id bigint, text string")
+    assert {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(table).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_mix_meets_targets(spark, docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == 12 and sorted(rows, key=repr) == sorted(mixing.mix_sources(docs).collect(), key=repr)

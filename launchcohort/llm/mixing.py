@@ -12,6 +12,8 @@ only the last step goes back to documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,15 +126,16 @@ def _whole_copies(rates: DataFrame) -> DataFrame:
     return rounded.alias("r").join(extra.alias("e"), on, "left").select("r.source", "r.size", "r.n", (F.col("copies") + F.coalesce("extra", F.lit(0))).alias("copies"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, id_column: str = "doc_id") -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, id_column: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     Returns each row's id and ``source``, ``size`` (words), ``source_size``, ``target`` (words the mix
     shall take of its source) and ``copies``, 0 to ``MOST_COPIES``. Documents without words are never taken. Which
     documents of one size get the odd copies follows from a hash of the id, so reruns agree. A null source is a
-    source. Rows that repeat an id or have none are mixed like any others; other columns are ignored.
+    source. Rows that repeat an id or have none are mixed like any others. The ``keep`` columns are
+    returned too, and tell such rows apart; other columns are ignored.
     """
-    rows = staged(docs.select(F.col(id_column).alias("id"), "source", word_count(F.col("text")).cast("bigint").alias("size")), "document-sizes")
+    rows = staged(docs.select(F.col(id_column).alias("id"), "source", word_count(F.col("text")).cast("bigint").alias("size"), *keep), "document-sizes")
     sizes = staged(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "source-sizes")
     targets = staged(source_targets(sizes, weights), "targets")
     copies = _whole_copies(tilted_rates(sizes, targets))
@@ -145,11 +148,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, id_column:
     odd = F.col("copies") % F.col("n")
     share = F.floor(upto * odd / F.col("n")) - F.floor((upto - F.col("held")) * odd / F.col("n"))
     parts = parts.select("source", "size", "part", share.alias("odd"))
-    rank = F.row_number().over(Window.partitionBy("d.source", "d.size", "d.part").orderBy(F.xxhash64("d.id", F.lit(1)), "d.id"))
+    rank = F.row_number().over(Window.partitionBy("d.source", "d.size", "d.part").orderBy(F.xxhash64("d.id", F.lit(1)), "d.id", *[f"d.{c}" for c in keep]))
     taken = dealt.alias("d").join(parts.alias("p"), on("d", "p") & (F.col("d.part") == F.col("p.part")), "left")
     taken = taken.select("d.*", (F.floor(F.col("copies") / F.col("n")) + F.when(rank <= F.col("odd"), 1).otherwise(0)).alias("taken"))
     known = taken.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-    return known.select(F.col("id").alias(id_column), "d.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("copies"))
+    return known.select(F.col("id").alias(id_column), "d.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("copies"), *[f"d.{c}" for c in keep])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

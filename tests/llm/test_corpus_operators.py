@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from launchcohort.llm import decontamination, language, licenses, line_dedup, mixing, near_duplicates, nearest, toxicity, web_archives, word_pieces
+from launchcohort.llm.corpus import staged
 from launchcohort.runtime import fresh_dir
 
 DOCS = "doc_id bigint, text string, source string, n_words string, id string, component string"
@@ -98,6 +100,13 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_documents_with_missing_and_repeated_ids(spark):
+    rows = [(i, prose(20), "a") for i in (1, 1, 1, None, None, 2)]
+    docs = staged(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), "documents")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(map(tuple, mixed), key=repr) == sorted([(*r, 1) for r in rows], key=repr)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 6)]) for i in range(1, 300)]

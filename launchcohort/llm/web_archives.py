@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -32,7 +33,7 @@ SENT_PAYLOADS = 200_000
 # Size that WARC files are cut to, before compression.
 FILE_BYTES = 32 << 20
 _END = "\r\n\r\n"
-_ARC = "record_id string, url string, ip string, captured string, media_type string, http_header binary, payload binary, payload_bytes bigint, payload_digest string"
+_ARC = "record_id string, url string, ip string, captured string, media_type string, http_header binary, payload binary, payload_bytes bigint, payload_digest string, rejected boolean"
 _WARC = "record_id string, record_type string, url string, captured string, refers_to string, http_header binary, payload_bytes bigint, payload_digest string"
 
 
@@ -45,31 +46,43 @@ def _http(block: bytes) -> tuple[bytes, bytes]:
 def arc_records(name: str, content: bytes) -> Iterator[tuple]:
     """The records of one ARC file, which may be compressed; its version block isn't one.
 
-    The URL may hold spaces: the other fields are counted from the end of the line. Reading ends at
-    a header line without a length, or where the content is cut off.
+    The URL may hold spaces: the other fields are counted from the end of the line. Where no header line with
+    a fitting length stands, all up to the next one is returned as one ``rejected`` record, whose URL is its
+    place in the file.
     """
     if content[:2] == b"\x1f\x8b":
         content = gzip.decompress(content)
-    fields: list[str] = []
-    at = 0
+    first = re.match(rb"[\r\n]*[^\n]* (\d+)\r?\n", content)
+    version = content[first.end() : first.end() + int(first[1])] if first else b""
+    fields = (version.decode("utf-8", "replace").splitlines() + ["", ""])[1].split(" ")
+    at = first.end() + len(version) if len(fields) > 1 else 0
+    forms = [{"URL": rb"[^\r\n]*", "Archive-date": rb"\d{8,14}"}.get(f, rb"[^ \r\n]+") for f in fields[:-1]]
+    line = re.compile(b"^" + b" ".join(b"(%s)" % form for form in [*forms, rb"\d+"]) + rb"\r?\n", re.MULTILINE)
+
+    def end_of(found: re.Match | None) -> int | None:
+        """Where the record of a header line ends, if a line break, a header line or nothing follows there."""
+        end = found.end() + int(found[len(fields)]) if found else len(content) + 1
+        fits = end == len(content) or content[end : end + 1] in (b"\r", b"\n") or end < len(content) and line.match(content, end)
+        return end if fits else None
+
     while at < len(content):
         if content[at : at + 1] in b"\r\n":
             at += 1
             continue
-        stop = content.find(b"\n", at)
-        line = content[at:stop].decode("utf-8", "replace").rstrip("\r") if stop >= 0 else ""
-        values = line.rsplit(" ", max(1, len(fields) - 1)) if fields else line.split(" ")
-        if not values[-1].isdigit() or (length := int(values[-1])) > len(content) - stop - 1:
-            return
-        block = content[stop + 1 : stop + 1 + length]
-        if not fields:
-            fields = block.decode("utf-8", "replace").splitlines()[1].split(" ")
+        found = line.match(content, at) if len(fields) > 1 else None
+        end = end_of(found)
+        rejected = end is None
+        if rejected:
+            later = line.finditer(content, at + 1) if len(fields) > 1 else ()
+            end = next((one.start() for one in later if end_of(one) is not None), len(content))
+            known = {"URL": f"{name}#{at}", "Content-type": "application/octet-stream"}
+            header, payload = b"", content[at:end]
         else:
-            known = dict(zip(fields, values))
-            header, payload = _http(block)
-            record = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}#{at}").urn
-            yield (record, known.get("URL"), known.get("IP-address"), known.get("Archive-date"), known.get("Content-type"), header, payload, len(payload), hashlib.sha1(payload).hexdigest())
-        at = stop + 1 + length
+            known = dict(zip(fields, (value.decode("utf-8", "replace") for value in found.groups())))
+            header, payload = _http(content[found.end() : end])
+        record = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}#{at}").urn
+        yield (record, known.get("URL"), known.get("IP-address"), known.get("Archive-date"), known.get("Content-type"), header, payload, len(payload), hashlib.sha1(payload).hexdigest(), rejected)
+        at = end
 
 
 def warc_records(content: bytes) -> Iterator[tuple]:

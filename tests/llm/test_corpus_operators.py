@@ -180,3 +180,15 @@ def test_archives_of_both_versions(spark):
     found = web_archives.read_warc(spark, path).collect()
     assert sorted((r.url, r.record_type, r.payload_bytes) for r in found if r.payload_bytes > 1000) == [("http://a/1 b", "revisit", 1360), ("http://a/2 b", "response", 1360)]
     assert len(found) == 6 and {r.refers_to for r in found if r.refers_to} == {r.record_id for r in found if r.url == "http://a/2 b" and r.payload_bytes > 1000}
+
+
+def test_damaged_archive_keeps_all_other_records():
+    # The damage is made up for the test: a broken header line, lengths that are too long and too short, and a cut end.
+    head = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    line = lambda name, length: b"http://a/%s 1.2.3.4 20080102030405 text/plain %d\n" % (name, length)
+    parts = [line(b"1", 3) + b"one", b"http://a/2 1.2.3.4 2008\ntwo", line(b"3", 5) + b"three", line(b"4", 20) + b"four", line(b"5", 4) + b"five", line(b"6", 2) + b"six", line(b"7", 5) + b"seven", line(b"8", 99) + b"eight"]
+    content = b"filedesc://x 0.0.0.0 20080102030405 text/plain %d\n%s\n" % (len(head), head) + b"\n".join(parts)
+    found = list(web_archives.arc_records("x.arc", content))
+    assert [r[6] for r in found if not r[-1]] == [b"one", b"three", b"five", b"seven"]
+    assert [r[6].strip() for r in found if r[-1]] == [parts[i] for i in (1, 3, 5, 7)]
+    assert [r[6] for r in web_archives.arc_records("y.arc", b"no archive")] == [b"no archive"]

@@ -34,7 +34,7 @@ SENT_PAYLOADS = 200_000
 FILE_BYTES = 32 << 20
 _END = "\r\n\r\n"
 _ARC = "record_id string, url string, ip string, captured string, media_type string, http_header binary, payload binary, payload_bytes bigint, payload_digest string, rejected boolean"
-_WARC = "record_id string, record_type string, url string, captured string, refers_to string, http_header binary, payload_bytes bigint, payload_digest string"
+_WARC = "record_id string, record_type string, url string, captured string, refers_to string, http_header binary, payload_bytes bigint, payload_digest string, content_type string"
 
 
 def _http(block: bytes) -> tuple[bytes, bytes]:
@@ -93,11 +93,11 @@ def warc_records(content: bytes) -> Iterator[tuple]:
         named = dict(line.split(": ", 1) for line in lines)
         block = content[end + 4 : end + 4 + int(named["Content-Length"])]
         at = end + 8 + len(block)
-        header, payload = _http(block)
+        header, payload = (b"", block) if named["WARC-Type"] == "resource" else _http(block)
         size, digest = int(named["WARC-Payload-Length"]), named["WARC-Payload-Digest"].removeprefix("sha1:")
-        if named["WARC-Type"] == "response" and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+        if named["WARC-Type"] != "revisit" and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
             raise ValueError(f"damaged payload in {named['WARC-Record-ID']}")
-        yield (named["WARC-Record-ID"], named["WARC-Type"], named.get("WARC-Target-URI"), named["WARC-Date"], named.get("WARC-Refers-To"), header, size, digest)
+        yield (named["WARC-Record-ID"], named["WARC-Type"], named.get("WARC-Target-URI"), named["WARC-Date"], named.get("WARC-Refers-To"), header, size, digest, named.get("Content-Type"))
 
 
 def _each_file(files: DataFrame, records, fields: str) -> DataFrame:
@@ -136,6 +136,7 @@ def write_warc(records: DataFrame, path: str, rank: str) -> None:
 
     Of records with equal payloads of at least ``SHARED_BYTES``, the one with the largest ``rank`` (an SQL
     expression over the records; ties: the larger record id) is the response and the others revisit it.
+    Records without an HTTP header are resources of their own media type, and always written in full.
     The records are read twice: once for their digests and sizes, and once to be written.
     """
     ranked = F.struct(F.expr(rank).alias("rank"), "record_id").alias("_rank")
@@ -145,14 +146,15 @@ def write_warc(records: DataFrame, path: str, rank: str) -> None:
     shared = held.filter("_n > 1").select(F.col("payload_digest").alias("_digest"), F.col("_first.record_id").alias("_first"))
     on = (F.col("payload_digest") == F.col("_digest")) & (F.col("payload_bytes") >= SHARED_BYTES)
     known = records.join(sent(staged(shared, "shared-payloads"), SENT_PAYLOADS), on, "left")
-    revisit = F.coalesce(F.col("_first") != F.col("record_id"), F.lit(False))
+    http = F.length("http_header") > 0
+    revisit = http & F.coalesce(F.col("_first") != F.col("record_id"), F.lit(False))
     block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
     date = F.regexp_replace("captured", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
     line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value.cast("string"))
     optional = lambda name, value: F.coalesce(line(name, value), F.lit(""))
     header = F.concat(
         F.lit("WARC/1.1"),
-        line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        line("WARC-Type", F.when(revisit, "revisit").when(http, "response").otherwise("resource")),
         line("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))),
         line("WARC-Date", F.coalesce(date, F.lit("1970-01-01T00:00:00Z"))),
         optional("WARC-Target-URI", F.col("url")),
@@ -160,7 +162,7 @@ def write_warc(records: DataFrame, path: str, rank: str) -> None:
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         line("WARC-Payload-Length", F.col("payload_bytes")),
         F.when(revisit, F.concat(line("WARC-Refers-To", F.concat(F.lit("<"), "_first", F.lit(">"))), F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(F.lit("")),
-        line("Content-Type", F.lit("application/http; msgtype=response")),
+        line("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.coalesce("media_type", F.lit("application/octet-stream")))),
         line("Content-Length", F.length(block)),
         F.lit(_END),
     )

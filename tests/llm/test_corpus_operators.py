@@ -182,6 +182,19 @@ def test_archives_of_both_versions(spark):
     assert len(found) == 6 and {r.refers_to for r in found if r.refers_to} == {r.record_id for r in found if r.url == "http://a/2 b" and r.payload_bytes > 1000}
 
 
+def test_records_without_http_header_are_resources(spark):
+    head = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    blocks = [(b"dns:a", b"text/dns", b"a 1.2.3.4"), (b"ftp://a/1", b"text/plain", b"same" * 400), (b"ftp://a/2", b"text/csv", b"same" * 400), (b"http://a", b"text/html", b"HTTP/1.1 200 OK\r\n\r\npage")]
+    parts = [b"%s 1.2.3.4 20080102030405 %s %d\n%s\n" % (url, media, len(block), block) for url, media, block in [(b"filedesc://x", b"text/plain", head), *blocks]]
+    path = fresh_dir(spark, "warc-test")
+    web_archives.write_warc(web_archives.read_arc(spark.createDataFrame([("x.arc", b"".join(parts))], "path string, content binary")), path, "url")
+    found = {r.url: (r.record_type, r.content_type, r.payload_bytes) for r in web_archives.read_warc(spark, path).collect()}
+    assert found == {
+        "dns:a": ("resource", "text/dns", 9), "ftp://a/1": ("resource", "text/plain", 1600), "ftp://a/2": ("resource", "text/csv", 1600),
+        "http://a": ("response", "application/http; msgtype=response", 4),
+    }
+
+
 def test_damaged_archive_keeps_all_other_records():
     # The damage is made up for the test: a broken header line, lengths that are too long and too short, and a cut end.
     head = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"

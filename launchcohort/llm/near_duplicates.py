@@ -87,12 +87,21 @@ def _different_places(a: Column, b: Column) -> Column:
     return F.bit_count(bits.bitwiseAND(F.lit(0x5555555555555555)))
 
 
+def _content(hashes: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None
+
+
+def _sets(texts: list[bytes | None]) -> tuple[list, ...]:
+    sets = [shingles(t) for t in texts]
+    return [s.view(np.int64) for s in sets], [_content(s) for s in sets]
+
+
 def _signed(texts: list[bytes | None]) -> tuple[list, ...]:
     sets = [shingles(t) for t in texts]
     signatures = [signature(s) if len(s) else None for s in sets]
     return (
         [len(s) for s in sets],
-        [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
+        [_content(s) for s in sets],
         [[] if s is None else _sketch(s) for s in signatures],
         [[] if s is None else _bands(s) for s in signatures],
     )
@@ -136,14 +145,14 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(100 * shared >= SIMILAR_PERCENT * united).select("a", "b")
 
 
-def _connect(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Components of the documents that share buckets, or None if no two share one.
+def _connect(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Components of the texts that ``links`` join or that share buckets and are similar.
 
     A turn compares one member of each bucket, the one with most documents around it, with all members outside its component, and takes it out.
     Members of one component need no comparison, so buckets shrink until comparing the rest pair by
     pair costs no more than a few further turns.
     """
-    links = groups = None
+    groups = None
     for turn in range(TURNS):
         sizes = buckets.groupBy("bucket").count().agg(F.sum("count"), F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()
         if not sizes[0]:
@@ -162,7 +171,7 @@ def _connect(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         met = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & new & once)
         pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
         found = staged(_similar(pairs, sets), "similar")
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
         groups = group_links(links)
         if rest:
             break
@@ -170,7 +179,29 @@ def _connect(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
         left = left.join(groups.withColumnRenamed("component", "_new"), "id", "left").withColumn("component", F.coalesce("_new", "id")).select(buckets.columns)
         open_ = left.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low <> _high")
         buckets = staged(left.join(open_.select("bucket"), "bucket"), "buckets")
-    return groups
+    return group_links(links) if groups is None else groups
+
+
+def _key() -> Column:
+    """A text by its smallest id and its content, as an id can stand on several texts."""
+    return F.struct("id", F.xxhash64("content").alias("text"))
+
+
+def _keys_by_id(signed: DataFrame, contents: DataFrame) -> DataFrame:
+    """``id``, ``n_shingles`` and the ``key`` of each row's text; a blank text has a key of another text of its id, or none."""
+    named = signed.filter("id is not null and content is not null").select("id", "n_shingles", "content")
+    keys = staged(named.join(contents.select("content", "key"), "content").select("id", "n_shingles", "key"), "text-keys")
+    blank = staged(signed.filter("id is not null and content is null").select("id", "n_shingles"), "blank-texts")
+    others = keys.join(sent(blank.select("id")), "id", "left_semi").groupBy("id").agg(F.min("key").alias("key"))
+    return keys.unionByName(blank.join(others, "id", "left"))
+
+
+def _same_id(keys: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the different texts of each id."""
+    repeated = staged(keys.groupBy("id").count().filter("count > 1").select("id"), "repeated-ids")
+    texts = keys.join(sent(repeated), "id").select("id", "key").distinct()
+    first = texts.groupBy("id").agg(F.min("key").alias("b"))
+    return staged(texts.join(first, "id").select(F.col("key").alias("a"), "b").filter("a <> b").distinct(), "same-id")
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -179,31 +210,28 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     Returns each row's id with ``n_shingles`` (size of its set), ``component_id`` (the smallest id
     among all documents that links lead to, its own included) and ``kept`` (whether that is its own id).
     A-Z are lower-cased and words stand between white space. Null and blank texts have no shingles
-    and stay alone. Rows that repeat an id are one document. A row without an id stays alone too, with a null
+    and stay alone. Rows that repeat an id are one document, and links of any of their texts count. A row without an id stays alone too, with a null
     component, and is kept. Ids are whole numbers; columns other than the id and ``text`` are ignored.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), "text")
     signed = staged(measure_texts(rows, ["id"], "text", _signed, "n_shingles bigint, content binary, sketch array<bigint>, bands array<bigint>"), "signatures")
     named = signed.filter("id is not null and content is not null")
     contents = named.groupBy("content").agg(F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("one"))
-    contents = staged(contents.select("content", "one.*"), "contents")
-    members = contents.select(F.explode("bands").alias("bucket"), "id")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("_low"), F.max("id").alias("_high")).filter("_low <> _high")
-    shared = staged(members.join(shared.select("bucket", "size"), "bucket"), "shared-buckets")
+    contents = staged(contents.select("content", "one.*").withColumn("key", _key()), "contents")
+    members = contents.select(F.explode("bands").alias("bucket"), F.col("key").alias("id"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = staged(members.join(shared, "bucket"), "shared-buckets")
     # A member with many others around it is compared first: the original that near copies were made from.
-    known = contents.groupBy("id").agg(F.min(F.struct("n_shingles", "sketch")).alias("one"))
-    known = known.select("id", "one.n_shingles", *[F.col("one.sketch")[i].alias(c) for i, c in enumerate(_SKETCH)])
+    known = contents.select(F.col("key").alias("id"), "n_shingles", *[F.col("sketch")[i].alias(c) for i, c in enumerate(_SKETCH)])
     around = shared.groupBy("id").agg(F.sum("size").alias("around")).join(known, "id")
     buckets = staged(shared.drop("size").join(around, "id").withColumn("component", F.col("id")).select("bucket", "around", *known.columns, "component"), "buckets")
-    texts = rows.join(sent(staged(buckets.select("id").distinct(), "candidates")), "id")
-    sets = measure_texts(texts, ["id"], "text", lambda ts: ([shingles(t).view(np.int64) for t in ts],), "shingles array<bigint>")
-    groups = _connect(buckets, staged(sets, "shingles"))
-    same_id = named.join(contents.select("content", F.col("id").alias("first")), "content").select("id", "first", "n_shingles")
-    if groups is None:
-        groups = contents.select("id", F.col("id").alias("component")).limit(0)
-    grouped = same_id.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    alone = signed.filter("id is null or content is null").select("id", "n_shingles", F.col("id").alias("component_id"))
-    found = grouped.unionByName(alone)
+    texts = rows.join(sent(staged(buckets.select("id.id").distinct(), "candidates")), "id")
+    sets = measure_texts(texts, ["id"], "text", _sets, "shingles array<bigint>, content binary").select(_key().alias("id"), "shingles")
+    keys = staged(_keys_by_id(signed, contents), "keys")
+    groups = _connect(buckets, staged(sets, "shingles"), _same_id(keys.filter("key is not null")))
+    grouped = keys.join(groups.withColumnRenamed("id", "key"), "key", "left")
+    grouped = grouped.select("id", "n_shingles", F.coalesce("component.id", "key.id", "id").alias("component_id"))
+    found = grouped.unionByName(signed.filter("id is null").select("id", "n_shingles", F.col("id").alias("component_id")))
     return found.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 

@@ -51,6 +51,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_texts_of_one_id_are_one_document(spark):
+    one, other = prose(60), prose(90)
+    rows = [(1, one), (5, one + " more"), (5, other), (5, ""), (9, other + " more"), (11, prose(50)), (12, "")]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (5, 1), (5, 1), (5, 1), (9, 1), (11, 11), (12, 12)]
+
+
 def test_links_become_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (30, 30), (50, 40)], "a bigint, b bigint")
     found = {r.id: r.component for r in near_duplicates.group_links(links).collect()}

@@ -67,7 +67,8 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices whose texts in ``column`` take a few megabytes, or one long text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = held = 0
     for i, size in enumerate(sizes):
@@ -98,7 +99,7 @@ def measure_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, kept):
+            for part in text_slices(batch, kept):
                 made = measure(part.column(kept).to_pylist())
                 columns = [part.column(i).cast(arrow.field(i).type) for i in range(kept)]
                 columns += [pa.array(v, arrow.field(kept + i).type) for i, v in enumerate(made)]

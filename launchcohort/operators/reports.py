@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcohort.functions import (
+    actions_or_empty,
     cohort_label,
     cohort_monday,
     days_since,
+    hit_flag,
     name_contains,
+    percent,
+    purchase_count,
+    purchase_value,
+    roas,
     week_offset,
 )
+from launchcohort.operators.cohorts import ad_week_rollup, attach_launch, launch_window_filter, testing_rows, with_weeks
 from launchcohort.schemas import COHORT_INPUT_COLUMNS
 from launchcohort.settings import BUCKET_DAYS, CAMPAIGN_FILTER, WEEKS, WINDOW_DAYS
 
@@ -214,6 +221,26 @@ def cohort_grid(
     return out
 
 
+def cohort_grid_levels(ad_weeks: DataFrame, weeks: int = WEEKS) -> DataFrame:
+    """The cohort grid of whole cohorts (null campaign) and of each of their launch campaigns, in one pass.
+
+    Ads without a campaign id count in the whole cohort only.
+    """
+    per_ad = ad_weeks.groupBy("cohort_week", "ad_id").agg(
+        F.min(F.when(F.col("hit_bucket") == 1, F.col("week_offset"))).alias("first_hit"),
+        F.min("campaign_id").alias("launch_campaign"),
+        F.min("campaign_name_at_launch").alias("name"),
+    )
+    levels = F.array_distinct(F.array(F.lit(None).cast("string"), F.col("launch_campaign")))
+    groups = per_ad.withColumn("campaign_id", F.explode(levels)).groupBy("cohort_week", "campaign_id").agg(
+        F.count(F.lit(1)).alias("total_ads"),
+        F.min(F.when(F.col("campaign_id").isNotNull(), F.col("name"))).alias("campaign_name"),
+        *[F.count_if(F.col("first_hit") <= w).alias(f"h{w}") for w in range(1, weeks + 1)],
+    )
+    long = _long_by_week(groups, ["cohort_week", "campaign_id", "campaign_name", "total_ads"], weeks, "h")
+    return long.select("cohort_week", "week_offset", percent(F.col("h"), F.col("total_ads")).alias("hit_pct"), "total_ads", "campaign_id", "campaign_name")
+
+
 def cohort_grid_monotonic_check(grid: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Grid rows (weeks 2-4) whose hit rate is lower than the week before in the same cohort."""
     group = group or ["cohort_week"]
@@ -247,3 +274,53 @@ def approx_cohort_assets(detail: DataFrame, rsd: float = 0.01, weeks: int = WEEK
         F.col("assets").cast("double").alias("assets"),
         F.coalesce(F.col("buying_ads"), F.lit(0)).cast("double").alias("buying_ads"),
     )
+
+
+def creative_name(name: F.Column) -> F.Column:
+    """A name in lower case, with single blanks between its words and none around them."""
+    return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
+
+
+def creative_scoreboard(ad_weeks: DataFrame) -> DataFrame:
+    """Ads launched under the same name pooled over ad sets, campaigns and cohorts, with how many became hits.
+
+    Names are compared as creative_name writes them. Ads without a name are one group (null), blank names another.
+    """
+    ads = ad_weeks.groupBy("ad_id", "cohort_week", creative_name(F.col("ad_name_at_launch")).alias("creative")).agg(
+        F.max("hit_bucket").alias("hit"), *[F.sum(c).alias(c) for c in ("spend", "purchases", "revenue")]
+    )
+    pooled = ads.groupBy("creative").agg(
+        F.count(F.lit(1)).alias("ads"),
+        F.count_distinct("cohort_week").alias("cohorts"),
+        F.sum("hit").cast("bigint").alias("hit_ads"),
+        F.sum("spend").cast("decimal(38,6)").alias("spend"),
+        F.sum("purchases").cast("bigint").alias("purchases"),
+        F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+    )
+    rates = {"hit_pct": percent(F.col("hit_ads"), F.col("ads")), "roas": roas(F.col("revenue"), F.col("spend"))}
+    return pooled.withColumns(rates).select("creative", "ads", "cohorts", "hit_ads", "hit_pct", "spend", "purchases", "revenue", "roas")
+
+
+def single_sale_hits(daily: DataFrame, action_type: str = "purchase") -> DataFrame:
+    """Which launched ads are hits when each sale counts once, beside the usual count of all purchase types.
+
+    Both counts go through the same ad-weeks; action lists are only read for days within the first four weeks.
+    """
+    columns = ["ad_id", "date_start", "campaign_name", "spend", "purchases", "revenue", "raw_actions", "raw_action_values"]
+    weekly = with_weeks(launch_window_filter(attach_launch(testing_rows(daily.select(*columns)))))
+    weekly = weekly.withColumns({
+        "once": purchase_count(actions_or_empty(F.col("raw_actions")), action_type, exact=True),
+        "once_revenue": purchase_value(actions_or_empty(F.col("raw_action_values")), action_type, exact=True),
+    })
+    weeks = ad_week_rollup(weekly, [F.sum("once").alias("once"), F.sum("once_revenue").alias("once_revenue")])
+    first_hit = lambda sales, revenue: F.min(F.when(hit_flag(F.col(sales), F.col("spend"), F.col(revenue)) == 1, F.col("week_offset")))
+    ads = weeks.groupBy("ad_id", "cohort_week").agg(
+        F.sum("spend").cast("decimal(28,6)").alias("total_spend"),
+        F.sum("purchases").alias("purchases_all"),
+        F.sum("once").alias("purchases_once"),
+        first_hit("purchases", "revenue").alias("first_hit_all"),
+        first_hit("once", "once_revenue").alias("first_hit_once"),
+    )
+    every, once = F.col("first_hit_all").isNotNull(), F.col("first_hit_once").isNotNull()
+    verdict = F.when(every & once, "hit").when(every, "overcounted").when(once, "undercounted").otherwise("miss")
+    return ads.select("ad_id", "cohort_week", F.col("total_spend").alias("spend"), "purchases_all", "purchases_once", "first_hit_all", "first_hit_once", verdict.alias("verdict"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchcohort.operators import audits as Q
 from launchcohort.operators.cohorts import build_ad_weeks
+from launchcohort.operators.normalize import normalize_insights
 from launchcohort.settings import CHUNK_DAYS
-from launchcohort.sources.pages import insight_page_scan
+from launchcohort.sources.pages import insight_page_scan, landed_reports
 from launchcohort.sources.tables import read_table
 
 
@@ -58,3 +59,9 @@ def snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The served snapshot against a fresh build from the stored facts."""
     fresh = build_ad_weeks(read_table(spark, tables_dir, "ad_daily"))
     return Q.snapshot_drift(read_table(spark, tables_dir, "ad_week_snapshots"), fresh)
+
+
+def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, which ad-days the stored facts lack or hold with outdated values."""
+    reports = landed_reports(read_table(spark, tables_dir, "insight_rows"), read_table(spark, tables_dir, "insight_pages"))
+    return Q.store_reconciliation(normalize_insights(reports), read_table(spark, tables_dir, "ad_daily"))

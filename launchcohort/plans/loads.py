@@ -7,18 +7,22 @@ Each job works on a fact store created for the run from the tables folder's ``ad
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchcohort.functions import parse_iso_date, utc_date
 from launchcohort.operators import audits as Q
 from launchcohort.operators import normalize as N
 from launchcohort.operators.arrivals import PAGE_ARRIVAL, ROW_ARRIVAL
+from launchcohort.operators.launches import follow_load
+from launchcohort.operators.launches import launch_index as index_of
 from launchcohort.runtime import fresh_dir
-from launchcohort.settings import CHUNK_DAYS
+from launchcohort.settings import CHUNK_DAYS, ROLLING_DAYS
 from launchcohort.sinks.stores import FactStore, MergeReport
-from launchcohort.sources.pages import insight_page_scan
+from launchcohort.sinks.tables import LastingTable, lasting_path
+from launchcohort.sources.pages import insight_page_scan, landed_reports
 from launchcohort.sources.tables import date_range_filter, read_table
 
 
@@ -71,6 +75,54 @@ def load_pages(store: FactStore, pages: DataFrame, base: DataFrame | None = None
     return LoadResult(store, report, int(metrics["landed"]), int(metrics["skipped"]))
 
 
+def load_daily_runs(
+    store: FactStore,
+    rows: DataFrame,
+    pages: DataFrame,
+    first: date | str,
+    last: date | str | None = None,
+    rolling_days: int = ROLLING_DAYS,
+    base: DataFrame | None = None,
+) -> LoadResult:
+    """What the daily runs from ``first`` to ``last`` (by default one day) load, in one merge.
+
+    A run takes the reports that arrived on its own UTC day and are dated within the ``rolling_days`` days before it. As the
+    latest arrival wins whatever the order of loads, one merge of several days' reports gives the facts that
+    running day by day would.
+    """
+    as_day = lambda day: day if isinstance(day, date) else date.fromisoformat(day)
+    start = datetime.combine(as_day(first), time(), timezone.utc)
+    end = datetime.combine(as_day(last or first) + timedelta(days=1), time(), timezone.utc)
+    arrived = (F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end))
+    normalized, seen = N.normalize_counted(landed_reports(rows.where(arrived), pages.where(arrived)))
+    age = F.datediff(utc_date(F.col("fetched_at")), F.col("date_start"))
+    report = store.merge(normalized.where(age.between(1, rolling_days)), ROW_ARRIVAL, base=base)
+    return LoadResult(store, report, int(seen.get["landed"]), int(seen.get["skipped"]))
+
+
+def load_checked(store: FactStore, quarantine: LastingTable, reports: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """Merges one report per ad-day into the store, puts those it can't hold into quarantine, and accounts for all.
+
+    Returns every report's arrival and key with its ``outcome``: ``stored``, ``superseded`` by a later report of the
+    same ad-day, ``missing_ad_id`` or ``bad_date``. Of reports that tie, any one is stored. The quarantine keeps the
+    rejected ones as they landed, with the reason, and is replaced by each load.
+    """
+    spark = reports.sparkSession
+    path = fresh_dir(spark, "checked-reports")
+    numbered = reports.withColumn("report_no", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    landed = spark.read.schema(numbered.schema).parquet(path)
+    reason = N.reject_reason(F.col("ad_id"), F.col("date_start"))
+    newest = F.max(F.struct(*ROW_ARRIVAL, "report_no")).alias("newest")
+    winners = landed.where(reason.isNull()).groupBy("ad_id", parse_iso_date(F.col("date_start")).alias("day")).agg(newest)
+    winners = winners.select(F.col("newest.report_no").alias("winner"))
+    marked = landed.join(winners, F.col("report_no") == F.col("winner"), "left")
+    outcome = F.coalesce(reason, F.when(F.col("winner").isNotNull(), "stored").otherwise("superseded"))
+    quarantine.replace(N.ingest_rejects(landed.drop("report_no")))
+    store.merge(N.normalize_insights(marked.where(F.col("winner").isNotNull())), ROW_ARRIVAL, base=base)
+    return marked.select("fetch_id", "page_no", "fetched_at", "ad_id", "date_start", outcome.alias("outcome"))
+
+
 def write_load_report(spark: SparkSession, result: LoadResult, path: str, chunks: DataFrame | None = None) -> None:
     """Keeps the load's counts (and per-window rows for a backfill) beside the run."""
     spark.createDataFrame(
@@ -114,3 +166,33 @@ def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = load_pages(store, read_table(spark, tables_dir, "insight_pages"), base=read_table(spark, tables_dir, "ad_daily"))
     write_load_report(spark, result, fresh_dir(spark, "ingest-report"))
     return store.read()
+
+
+def daily_catch_up(
+    spark: SparkSession, tables_dir: str, first: str = "2026-11-01", last: str = "2026-12-01", rolling_days: int = ROLLING_DAYS
+) -> DataFrame:
+    """The stored facts after every daily run of a month that was missed."""
+    store = new_fact_store(spark)
+    landed = [read_table(spark, tables_dir, t) for t in ("insight_rows", "insight_pages")]
+    result = load_daily_runs(store, *landed, first, last, rolling_days, base=read_table(spark, tables_dir, "ad_daily"))
+    write_load_report(spark, result, fresh_dir(spark, "catch-up-report"))
+    return store.read()
+
+
+def checked_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All landed reports loaded into the stored facts, and what became of each of them."""
+    reports = landed_reports(read_table(spark, tables_dir, "insight_rows"), read_table(spark, tables_dir, "insight_pages"))
+    quarantine = LastingTable(spark, lasting_path(spark, tables_dir, "rejected_reports"))
+    return load_checked(new_fact_store(spark), quarantine, reports, read_table(spark, tables_dir, "ad_daily"))
+
+
+def launch_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasting launch index after landed rows, and then landed pages, were loaded into the stored facts."""
+    store, stored = new_fact_store(spark), read_table(spark, tables_dir, "ad_daily")
+    index = LastingTable(spark, lasting_path(spark, tables_dir, "launch_index"))
+    known = index.replace(index_of(stored))
+    loads = [(load_rows, "insight_rows", stored), (load_pages, "insight_pages", None)]
+    for load, table, base in loads:
+        merge = load(store, read_table(spark, tables_dir, table), base=base).merge
+        known = index.replace(follow_load(known, store.read(), merge.partitions))
+    return known

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchcohort.operators import reports as R
 from launchcohort.operators.cohorts import build_ad_weeks
-from launchcohort.sinks.files import write_parquet_table
-from launchcohort.sources.tables import read_table
+from launchcohort.operators.normalize import normalize_insights
+from launchcohort.operators.revisions import hit_call_revisions as revisions
+from launchcohort.operators.revisions import known_versions
 from launchcohort.runtime import fresh_dir
+from launchcohort.sinks.tables import LastingTable, lasting_path
+from launchcohort.sources.pages import landed_reports
+from launchcohort.sources.tables import read_table
 
 
 def paid_day_detail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,10 +61,15 @@ def _grid(spark: SparkSession, tables_dir: str, by_campaign: bool) -> DataFrame:
     return R.cohort_grid(build_ad_weeks(read_table(spark, tables_dir, "ad_daily")), by_campaign)
 
 
+def cohort_grid_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasting grid table that the front end reads, replaced by this build: cohorts and their campaigns."""
+    table = LastingTable(spark, lasting_path(spark, tables_dir, "cohort_grid"))
+    return table.replace(R.cohort_grid_levels(build_ad_weeks(read_table(spark, tables_dir, "ad_daily"))))
+
+
 def cohort_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hit-rate grid per cohort and week; the grid table is rewritten in full on each build."""
-    target = fresh_dir(spark, "cohort-grid")
-    return write_parquet_table(_grid(spark, tables_dir, False), target)
+    """Hit-rate grid per cohort and week, from the grid table that this job replaces."""
+    return cohort_grid_table(spark, tables_dir).where("campaign_id is null")
 
 
 def cohort_grid_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +85,21 @@ def cohort_grid_monotonic_check(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_cohort_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct ads and buying ads per cohort and week."""
     return R.approx_cohort_assets(paid_day_detail_rows(spark, tables_dir))
+
+
+def creative_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads launched under the same name pooled, with how many became hits."""
+    return R.creative_scoreboard(build_ad_weeks(read_table(spark, tables_dir, "ad_daily")))
+
+
+def single_sale_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which test ads stay hits when each sale counts once."""
+    return R.single_sale_hits(read_table(spark, tables_dir, "ad_daily"))
+
+
+def hit_call_revisions(spark: SparkSession, tables_dir: str, as_of: str = "2026-11-30") -> DataFrame:
+    """Each closed ad-week's hit flag as known the day after the week closed, beside today's."""
+    reports = landed_reports(read_table(spark, tables_dir, "insight_rows"), read_table(spark, tables_dir, "insight_pages"))
+    path = fresh_dir(spark, "known-versions")
+    known_versions(normalize_insights(reports), read_table(spark, tables_dir, "ad_daily")).write.parquet(path)
+    return revisions(spark.read.parquet(path), as_of)

@@ -19,3 +19,5 @@ WINDOW_DAYS = BUCKET_DAYS * WEEKS
 LOOKBACK_DAYS = 365
 # Backfills report landed rows in windows of this many days.
 CHUNK_DAYS = 30
+# Daily loads pull reports of this many days again, for conversions that were attributed late.
+ROLLING_DAYS = 14

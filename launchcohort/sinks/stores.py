@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, so a merge is expressed with DataFrames and written with dynamic
 partition overwrite:
 
-1. the partition values the incoming rows touch are found (a small distinct query);
+1. the incoming rows are written once, and the partition values they touch are found there;
 2. only those store partitions are read (partition pruning);
 3. stored and incoming rows are unioned and reduced per key (a partial aggregate, so a hot
    key is reduced map-side before the shuffle);
@@ -127,15 +127,19 @@ class _PartitionedStore:
     def _merge_partitions(self, incoming: DataFrame, reduce, base: DataFrame | None = None) -> MergeReport:
         """Reads the partitions the incoming rows touch, reduces per key, swaps them in.
 
-        The touched partition values are one small distinct query (bounded by the number of
+        The incoming rows are written first, so that what makes them (parsing, or a whole build) runs once.
+        The touched partition values are one small distinct query over them (bounded by the number of
         partition values, e.g. days). A store that is created takes the other partitions of
         ``base`` as they are.
         """
-        incoming = incoming.select(*self.columns)
+        waiting = fresh_dir(self.spark, "incoming")
+        incoming.select(*self.columns).write.parquet(waiting)
+        incoming = self.spark.read.schema(self.schema()).parquet(waiting).select(*self.columns)
         touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
         exists = self.exists()
         creating = base is not None and not exists
         if not touched and not creating:
+            remove_own_dir(self.spark, waiting)
             return MergeReport([], 0)
         stored = (base if creating else self._stored()).select(*self.columns)
         within = F.col(self.partition).isin(touched)
@@ -144,8 +148,10 @@ class _PartitionedStore:
         if exists:
             self._change(merged, "dynamic")
         else:
-            self._write(merged.unionByName(stored.where(~within)) if creating else merged, self.path, "dynamic")
+            # Replaces whatever a first load that was cut short has left.
+            self._write(merged.unionByName(stored.where(~within)) if creating else merged, self.path, "static")
             write_marker(self.spark, f"{self.path}/_LOADED")
+        remove_own_dir(self.spark, waiting)
         return MergeReport(sorted(touched), int(seen.get["n"]))
 
 

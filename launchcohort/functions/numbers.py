@@ -27,6 +27,8 @@ def _finite(x: Column) -> Column:
 
 # Decimal text split into sign, integer digits, fraction digits and an optional exponent.
 _PARTS = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+# Whole numbers that always fit a bigint. Nearly all counts are written so, and need no digit work.
+_WHOLE = r"^[+-]?[0-9]{1,18}\z"
 # A bigint has at most 19 digits; larger exponents are clamped to this many.
 _MAX_DIGITS = 19
 
@@ -58,7 +60,7 @@ def count_or_null(text: Column) -> Column:
         .when(point > _MAX_DIGITS, F.lit(None).cast("bigint"))
         .otherwise(F.concat(sign, whole).try_cast("bigint"))
     )
-    return F.when(is_number_text(text), value)
+    return F.when(text.rlike(_WHOLE), text.try_cast("bigint")).when(is_number_text(text), value)
 
 
 def parse_count(text: Column) -> Column:

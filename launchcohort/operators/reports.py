@@ -23,7 +23,16 @@ from launchcohort.functions import (
     roas,
     week_offset,
 )
-from launchcohort.operators.cohorts import ad_week_rollup, attach_launch, launch_window_filter, testing_rows, with_weeks
+from launchcohort.operators.cohorts import (
+    DIM_FIELDS,
+    ad_week_rollup,
+    attach_launch,
+    build_ad_weeks,
+    launch_date,
+    launch_window_filter,
+    testing_rows,
+    with_weeks,
+)
 from launchcohort.schemas import COHORT_INPUT_COLUMNS
 from launchcohort.settings import BUCKET_DAYS, CAMPAIGN_FILTER, WEEKS, WINDOW_DAYS
 
@@ -324,3 +333,41 @@ def single_sale_hits(daily: DataFrame, action_type: str = "purchase") -> DataFra
     every, once = F.col("first_hit_all").isNotNull(), F.col("first_hit_once").isNotNull()
     verdict = F.when(every & once, "hit").when(every, "overcounted").when(once, "undercounted").otherwise("miss")
     return ads.select("ad_id", "cohort_week", F.col("total_spend").alias("spend"), "purchases_all", "purchases_once", "first_hit_all", "first_hit_once", verdict.alias("verdict"))
+
+
+def hit_durability(daily: DataFrame) -> DataFrame:
+    """What launched ads did after their four test weeks, in whatever campaign, beside whether they were hits.
+
+    Only ads that were paid for on a later day are listed. ``still_pays`` applies the return of the hit rule to all later days.
+    """
+    tested = build_ad_weeks(daily).groupBy("ad_id", "cohort_week").agg(
+        F.max("hit_bucket").alias("hit"),
+        *[F.sum(c).cast("decimal(28,6)").alias(f"test_{c}") for c in ("spend", "revenue")],
+    )
+    days = daily.select("ad_id", "date_start", "spend", "purchases", "revenue").join(launch_date(testing_rows(daily)), "ad_id")
+    later = days.where(days_since(F.col("date_start"), F.col("first_spend_date")) >= WINDOW_DAYS).groupBy("ad_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(f"later_{c}") for c, t in (("spend", "decimal(28,6)"), ("purchases", "bigint"), ("revenue", "decimal(28,6)"))],
+        F.max(F.when(F.col("spend") > 0, F.col("date_start"))).alias("last_paid_date"),
+    )
+    spend, revenue = F.col("later_spend"), F.col("later_revenue")
+    return tested.join(later.where("last_paid_date is not null"), "ad_id").select(
+        "ad_id", "cohort_week", "hit", "test_spend", "test_revenue", "later_spend", "later_purchases", "later_revenue",
+        roas(revenue, spend).alias("later_roas"), "last_paid_date", (hit_flag(F.lit(0), spend, revenue, min_purchases=0) == 1).alias("still_pays"),
+    )
+
+
+def ad_name_history(daily: DataFrame) -> DataFrame:
+    """The names, ad set and campaign of each ad from when to when; a return to an earlier name is a new version.
+
+    A version lasts until the day before the next one starts, whether or not there are facts for every day.
+    """
+    days = Window.partitionBy("ad_id").orderBy("date_start")
+    names = F.struct(*DIM_FIELDS)
+    rows = daily.select("ad_id", "date_start", "spend", names.alias("names")).withColumn("before", F.lag("names").over(days))
+    changed = (~F.col("names").eqNullSafe(F.col("before"))).cast("int")
+    versions = rows.withColumn("version", F.sum(changed).over(days).cast("int")).groupBy("ad_id", "version").agg(
+        F.min("date_start").alias("valid_from"), F.min("names").alias("names"), F.count(F.lit(1)).alias("days"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(28,6)").alias("spend"),
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("ad_id").orderBy("version"))
+    return versions.select("ad_id", "version", "valid_from", F.date_sub(following, 1).alias("valid_to"), "names.*", "days", "spend")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchcohort.operators import reports as R
 from launchcohort.operators.cohorts import build_ad_weeks
+from launchcohort.operators.forecast import hit_forecast as forecast
 from launchcohort.operators.normalize import normalize_insights
 from launchcohort.operators.revisions import hit_call_revisions as revisions
 from launchcohort.operators.revisions import known_versions
@@ -103,3 +104,18 @@ def hit_call_revisions(spark: SparkSession, tables_dir: str, as_of: str = "2026-
     path = fresh_dir(spark, "known-versions")
     known_versions(normalize_insights(reports), read_table(spark, tables_dir, "ad_daily")).write.parquet(path)
     return revisions(spark.read.parquet(path), as_of)
+
+
+def hit_durability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether test ads keep paying after their four test weeks, hits and others."""
+    return R.hit_durability(read_table(spark, tables_dir, "ad_daily"))
+
+
+def ad_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name, ad set and campaign each ad carried from when to when."""
+    return R.ad_name_history(read_table(spark, tables_dir, "ad_daily"))
+
+
+def hit_forecast(spark: SparkSession, tables_dir: str, as_of: str = "2026-10-31", train_until: str = "2026-07-31") -> DataFrame:
+    """How likely new test ads are to be hits in weeks 2 to 4, from their first seven days."""
+    return forecast(read_table(spark, tables_dir, "ad_daily"), as_of, train_until)

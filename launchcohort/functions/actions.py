@@ -36,7 +36,7 @@ def actions_or_empty(json_text: Column) -> Column:
     into a one-element list. A list holding a non-object element is parsed element by element
     (a rare second pass), and such an element becomes (null, null).
     """
-    # Inside an object, text after the end of the list makes the whole invalid.
+    # Inside an object, text after the end of the list makes the whole invalid, or adds another key.
     wrapped = F.concat(F.lit('{"l":'), json_text, F.lit("}"))
     inside = lambda kind: F.from_json(wrapped, T.StructType([T.StructField("l", kind)]), STRICT)["l"]
     whole = inside(ACTION_LIST)
@@ -45,7 +45,8 @@ def actions_or_empty(json_text: Column) -> Column:
         lambda e: F.coalesce(F.from_json(e, ACTION, STRICT), _null_pair()),
     )
     parsed = F.transform(F.coalesce(whole, by_element), lambda a: F.coalesce(a, _null_pair()))
-    is_list_text = F.coalesce(json_text.rlike(r"^\s*\["), F.lit(False))
+    alone = F.when(json_text.rlike(r'\]\s*,\s*"'), F.size(F.json_object_keys(wrapped)) == 1).otherwise(F.lit(True))
+    is_list_text = F.coalesce(json_text.rlike(r"^\s*\[") & alone, F.lit(False))
     return F.when(is_list_text, F.coalesce(parsed, _empty_list())).otherwise(_empty_list())
 
 

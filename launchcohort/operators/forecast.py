@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +50,15 @@ def hit_forecast(daily: DataFrame, as_of: date | str, train_until: date | str) -
 
     It is learned from all ads whose four weeks ended by ``train_until`` and null if there are none.
     """
-    ads = VectorAssembler(inputCols=SIGNALS, outputCol="signals").transform(first_weeks(daily, as_of))
+    ads = first_weeks(daily, as_of)
     day = F.lit(train_until).cast("date")
     known = ads.where(F.date_add("first_spend_date", WINDOW_DAYS - 1) <= day)
-    fresh = ads.where(F.col("first_spend_date") > day)
+    signals = VectorAssembler(inputCols=SIGNALS, outputCol="signals").transform(known).select("signals", "target")
     chance = F.lit(None).cast("double")
-    if not known.isEmpty():
-        model = LogisticRegression(featuresCol="signals", labelCol="target", regParam=0.001).fit(known.select("signals", "target"))
-        fresh, chance = model.transform(fresh), vector_to_array("probability")[1]
+    if not signals.isEmpty():
+        model = LogisticRegression(featuresCol="signals", labelCol="target", regParam=0.001).fit(signals)
+        # The few weights become part of the query: no model has to travel to the tasks.
+        weighted = (F.lit(float(weight)) * F.col(name) for name, weight in zip(SIGNALS, model.coefficients))
+        chance = 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
+    fresh = ads.where(F.col("first_spend_date") > day)
     return fresh.select("ad_id", "cohort_week", "first_spend_date", "hit_week_1", "target", chance.alias("chance"))

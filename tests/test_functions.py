@@ -73,6 +73,14 @@ def test_actions_or_empty_shapes(spark):
     assert got[1] == [] and got[2] == []
 
 
+def test_text_after_a_list_makes_it_invalid(spark):
+    sale = '[{"action_type":"purchase","value":"3"}]'
+    nested = '[{"action_type":"purchase","value":"3","seen":[1],"x":2}]'
+    texts = [sale, f" {sale} ", f'{sale},"x":1', f'{sale},"x":[1]', f'{sale},"l":{sale}', f"{sale} x", f"{sale},{sale}", nested]
+    counts = _one(spark, lambda c: purchase_count(actions_or_empty(c)), texts)
+    assert counts == [3, 3, 0, 0, 0, 0, 0, 3]
+
+
 def test_anchored_type_is_exact(spark):
     df = spark.createDataFrame(
         [('[{"action_type":"purchase","value":"1"},{"action_type":"omni_purchase","value":"1"},'

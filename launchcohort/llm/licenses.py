@@ -30,11 +30,30 @@ NOTICES = {
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by nd": "cc-by-nd",
     "released into the public domain": "public-domain",
+    "lesser general public license": "lgpl",
+    "affero general public license": "agpl",
+    "isc license": "isc",
+    "bsd license": "bsd",
+    "zlib license": "zlib",
+    "boost software license": "boost",
+    "artistic license": "artistic",
+    "python software foundation license": "psf",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier apache 2 0": "apache",
+    "spdx license identifier gpl": "gpl",
+    "spdx license identifier lgpl": "lgpl",
+    "spdx license identifier agpl": "agpl",
+    "spdx license identifier bsd": "bsd",
+    "spdx license identifier isc": "isc",
+    "spdx license identifier mpl 2 0": "mpl",
 }
 # The phrases whose exact places are counted.
 PHRASES = ("mit license", "apache license", "general public license")
 # One error is allowed for so many characters of a notice, and at least one.
 CHARACTERS_PER_ERROR = 12
+# Words of up to so many characters must be right: one change makes another word of them.
+SHORT_WORD = 4
 _FIELDS = "n_words bigint, places array<struct<notice:string,label:string,first_word:bigint,last_word:bigint,errors:int>>"
 
 
@@ -49,8 +68,9 @@ class Notice:
         self.phrase = self.text.encode()
         self.errors = max(1, len(self.phrase) // CHARACTERS_PER_ERROR)
         cuts = [len(self.phrase) * i // (self.errors + 1) for i in range(self.errors + 2)]
+        self.short = {w for w in self.phrase.split() if len(w) <= SHORT_WORD}
         self.seeds = [(a, self.phrase[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = rb"(?be)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(self.phrase, literal_spaces=True), self.errors)
+        self.pattern = rb"(?e)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(self.phrase, literal_spaces=True), self.errors)
 
     def windows(self, text: bytes) -> list[list[int]]:
         """Stretches of ``text`` around exact seeds, joined where they overlap."""
@@ -77,8 +97,9 @@ class Notice:
             clear = 0
             while clear < len(part):  # between exact places the rest is searched with errors
                 stop = exact + 1 if exact >= 0 else len(part)
-                for m in regex.finditer(self.pattern, part, pos=clear, endpos=stop):
-                    found.append((a + m.start(), a + m.end(), sum(m.fuzzy_counts)))
+                for m in regex.finditer(self.pattern, part, pos=clear, endpos=stop, overlapped=True):
+                    if self.short <= set(m[0].split()) and not (found and a + m.start() < found[-1][1]):
+                        found.append((a + m.start(), a + m.end(), sum(m.fuzzy_counts)))
                 if exact < 0:
                     break
                 clear = exact + 1 + len(self.phrase)

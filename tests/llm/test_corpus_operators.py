@@ -151,6 +151,14 @@ def test_notices_with_errors(spark):
     assert [[(p.label, p.first_word, p.errors) for p in places] for places in found] == [[("mit", 2, 0)], [("mit", 2, 1)], [], [], [("mit", 0, 0), ("mit", 2, 0)]]
 
 
+def test_notices_side_by_side_and_other_words(spark):
+    texts = ["emit license", "it license", "apache licence apache license", "apachee license apache lizense", "general publik license general public license",
+             "SPDX-License-Identifier: AGPL-3.0", "GNU Lesser General Public License"]
+    found = [r.places for r in sorted(licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect())]
+    labels = [[(p.label, p.first_word) for p in places] for places in found]
+    assert labels == [[], [], [("apache", 0), ("apache", 2)], [("apache", 0), ("apache", 2)], [("gpl", 0), ("gpl", 3)], [("agpl", 0)], [("lgpl", 1), ("gpl", 2)]]
+
+
 def test_toxic_words_are_learned_from_confirmed_texts(spark):
     texts = [(i, prose(30) + (" gnarf blorg" if i % 5 == 0 else "")) for i in range(400)] + [(400, None), (401, "")]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")

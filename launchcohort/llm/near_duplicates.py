@@ -26,10 +26,9 @@ SHINGLE_WORDS = 5
 # Two documents are linked when they share at least this percentage of their united shingles.
 SIMILAR_PERCENT = 75
 PLACES = 512
-# Documents at the threshold miss each other in all 73 bands of 7 places about three times in 100,000. Those that
-# share 30 percent meet in 2 percent of all cases.
-BANDS = 73
-BAND_PLACES = 7
+# Documents at the threshold miss each other in all 51 bands of 5 places about once in a million times.
+BANDS = 51
+BAND_PLACES = 5
 # Two bits of each place make a sketch. At the threshold 96 places differ in it on average, with a
 # standard deviation of 8.8, and more than this about once in a million times. Other pairs with more are
 # dissimilar, and their sets need no comparison.

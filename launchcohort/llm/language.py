@@ -30,8 +30,9 @@ FAMILIES = {
     "celtic": "br cy ga gd",
     "baltic": "lt lv",
 }
-# At most this many texts of each language are fitted on.
+# At most this many texts of each language are fitted on, and of all languages together.
 TEXTS_PER_LANGUAGE = 500
+TEXTS_IN_ALL = 20_000
 UNDETERMINED = "und"
 _BUCKETS = 4096
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
@@ -119,20 +120,21 @@ class LanguageModel:
         return named.tolist(), score
 
 
-def fit_languages(docs: DataFrame, label: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, label: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE, texts_in_all: int = TEXTS_IN_ALL) -> LanguageModel | None:
     """Fits the machines on up to ``texts_per_language`` texts of each value of ``label``.
 
-    The texts with the smallest hashes are taken, so reruns agree. Rows without a label or
+    With many languages each has an equal share of ``texts_in_all`` (at least one text), as the machines are fitted
+    in one place. The texts with the smallest hashes are taken, so reruns agree. Rows without a label or
     without a letter in their text teach nothing; None when no row is left.
     """
     usable = docs.select("text", F.col(label).alias("_label")).filter("text is not null and _label is not null")
-    order = Window.partitionBy("_label").orderBy("_hash")
-    picked = (
-        usable.select("_label", F.xxhash64("text").alias("_hash"))
-        .distinct()
-        .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= texts_per_language)
-    )
+    languages = docs.select(label).distinct().count()
+    most = max(1, min(texts_per_language, texts_in_all // max(1, languages)))
+    # The smallest hashes of a language are those of its ranges of hashes, so no task sees all texts of a frequent one.
+    picked = usable.select("_label", F.xxhash64("text").alias("_hash")).distinct()
+    for part in (["_label", F.shiftrightunsigned("_hash", 58)], ["_label"]):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy("_hash"))
+        picked = picked.withColumn("_rank", rank).filter(F.col("_rank") <= most)
     texts = usable.withColumn("_hash", F.xxhash64("text")).join(F.broadcast(picked.drop("_rank")), ["_label", "_hash"])
     texts = texts.dropDuplicates(["_label", "_hash"])
     measure = lambda texts: ([_profile(t).tobytes() if has_letter(t) else None for t in texts],)

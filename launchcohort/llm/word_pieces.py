@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchcohort.llm.corpus import measure_texts, read
 
-# Counts of this many different words are remembered in a task.
+# Counts of this many different words are remembered in a task, if they have at most so many bytes.
 REMEMBERED_WORDS = 200_000
+REMEMBERED_BYTES = 64
 # Runs of letters, digits and non-ASCII characters; any other visible character is a word.
 _WORDS = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[!-/:-@\[-`{-~]")
 
@@ -69,6 +70,8 @@ class PieceCounter(dict):
                         self.fail[node], self.done[node] = self.branch[at][byte], count
 
     def __missing__(self, word: bytes) -> int:
+        if len(word) > REMEMBERED_BYTES:
+            return self.count(word)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = count = self.count(word)
@@ -109,5 +112,7 @@ def count_pieces(docs: DataFrame, pieces: Iterable[bytes], id_column: str = "doc
 
 def document_pieces(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Word-piece counts of all documents; ``vocabulary`` is a file in the folder TOKENIZER_DIR by default."""
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a vocabulary file, or set TOKENIZER_DIR to the folder that holds byte_bpe_50k.tiktoken")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return count_pieces(read(spark, tables_dir, "documents"), ranked_pieces(path))

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchcohort.llm.corpus import alphanumeric_words, measure_texts, read
+from launchcohort.llm.corpus import alphanumeric_words, measure_texts, read, staged
 
 WINDOW = 10
 # Benchmark text searched for in one pass over the documents; more text takes more passes.
@@ -37,24 +37,38 @@ def _hashed(columns: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TestStrings:
-    """All test strings of one length, with their shift table and buckets."""
+    """The test strings of one length, each as its place in the benchmark's text, with their shift table and buckets.
 
-    words: np.ndarray
-    owners: list[np.ndarray]
+    ``text`` holds the word numbers of all items, ``starts`` the first word of each test string and ``items`` the
+    number of the item that it comes from. Equal test strings are one, which several items can own.
+    """
+
+    length: int
+    text: np.ndarray
+    starts: np.ndarray
+    items: np.ndarray
 
     def __post_init__(self) -> None:
-        self.length = self.words.shape[1]
-        order = np.argsort(self._bucket(self.words), kind="stable")
-        self.words = self.words[order]
-        self.owners = [self.owners[i] for i in order]
-        self.buckets = self._bucket(self.words)
+        words = self._words(self.starts)
+        buckets = self._bucket(words)
+        order = np.argsort(buckets, kind="stable")
+        words = words[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (words[1:] != words[:-1]).any(axis=1)
+        owned = np.unique(np.stack([np.cumsum(new) - 1, self.items[order]], 1), axis=0)
+        self.items = owned[:, 1].astype(np.int32)
+        self.first_item = np.searchsorted(owned[:, 0], np.arange(new.sum() + 1))
+        self.starts, self.buckets = self.starts[order][new], buckets[order][new]
         block = min(2, self.length)
-        self.bits = int(np.clip(np.ceil(np.log2(8 * self.words.size + 1)), 12, 26))
-        self.shift = np.full(1 << self.bits, self.length - block + 1, np.int64)
+        self.bits = int(np.clip(np.ceil(np.log2(8 * min(len(self.text), words.size) + 1)), 12, 26))
+        self.shift = np.full(1 << self.bits, self.length - block + 1, np.min_scalar_type(self.length))
         for end in range(block - 1, self.length):
-            first = self.words[:, end - 1] if block == 2 else None
-            slots = self._slot(first, self.words[:, end])
-            np.minimum.at(self.shift, slots, self.length - 1 - end)
+            last = self.starts + end
+            slots = self._slot(self.text[last - 1] if block == 2 else None, self.text[last])
+            self.shift[slots] = np.minimum(self.shift[slots], self.length - 1 - end)
+
+    def _words(self, starts: np.ndarray) -> np.ndarray:
+        return self.text[starts[:, None] + np.arange(self.length)]
 
     def _slot(self, first: np.ndarray | None, last: np.ndarray) -> np.ndarray:
         pair = last.astype(np.uint64) + (0 if first is None else first.astype(np.uint64) << np.uint64(32))
@@ -70,7 +84,7 @@ class TestStrings:
         until = np.minimum(at + STRETCH, len(text))
         stops = []
         while len(at):
-            skip = self.shift[self._slot(text[at - 1] if self.length > 1 else None, text[at])]
+            skip = self.shift[self._slot(text[at - 1] if self.length > 1 else None, text[at])].astype(np.int64)
             stops.append(at[skip == 0])
             at = at + np.maximum(skip, 1)
             going = at < until
@@ -82,29 +96,29 @@ class TestStrings:
         found = []
         while (open_ := low < high).any():  # once, unless hashes collide
             ends, windows, low, high = ends[open_], windows[open_], low[open_], high[open_]
-            same = (self.words[low] == windows).all(axis=1)
+            same = (self._words(self.starts[low]) == windows).all(axis=1)
             found.append((ends[same], low[same]))
             low = low + 1
         return tuple(np.concatenate(x) if found else np.empty(0, np.int64) for x in (zip(*found) if found else ((), ())))
 
 
-def _test_strings(items: list[tuple[str | None, bytes]], window: int) -> tuple[dict[bytes, int], list[TestStrings]]:
+def _test_strings(items: list[tuple[str | None, bytes | None]], window: int) -> tuple[dict[bytes, int], list[TestStrings]]:
     numbers: dict[bytes, int] = {}
-    owners: dict[tuple[int, ...], set[str]] = {}
-    for item, text in items:
-        words = [numbers.setdefault(w, len(numbers) + 1) for w in alphanumeric_words(text)]
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners.setdefault(tuple(words[i : i + window]), set()).update([] if item is None else [item])
-    by_length: dict[int, list[tuple[int, ...]]] = {}
-    for words in owners:
-        by_length.setdefault(len(words), []).append(words)
-    return numbers, [
-        TestStrings(np.array(x, np.int64), [np.array(sorted(owners[w]), object) for w in x]) for x in by_length.values()
-    ]
-
-
-def _search(docs: DataFrame, id_column: str, items: list[tuple[str | None, bytes]], window: int) -> DataFrame:
+    texts = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in alphanumeric_words(text)], np.int32) for _, text in items]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    first = np.cumsum(sizes) - sizes
+    lengths = np.minimum(sizes, window)
+    text, found = np.concatenate([np.empty(0, np.int32), *texts]), []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        own = np.flatnonzero(lengths == length)
+        starts = [np.arange(first[i], first[i] + sizes[i] - length + 1) for i in own]
+        found.append(TestStrings(length, text, np.concatenate(starts), np.repeat(own, [len(x) for x in starts])))
+    return numbers, found
+
+
+def _search(docs: DataFrame, keep: list[str], items: list[tuple[str | None, bytes | None]], window: int) -> DataFrame:
     numbers, strings = _test_strings(items, window)
+    names = [item for item, _ in items]
 
     def measure(texts: list[bytes | None]) -> tuple[list, list, list]:
         number = numbers.get
@@ -116,25 +130,25 @@ def _search(docs: DataFrame, id_column: str, items: list[tuple[str | None, bytes
             counts.append(len(words))
             flat += [number(w, 0) for w in words]
             flat.append(0)  # no test string reaches over the end of a text
-        text = np.array(flat, np.int64)
+        text = np.array(flat, np.int32)
         first = np.array(starts, np.int64)
         hit = np.zeros(len(text) + 1, np.int8)
-        items: list[set[str]] = [set() for _ in texts]
+        found: list[set[str | None]] = [set() for _ in texts]
         for group in strings:
             ends, which = group.find(text)
             for back in range(group.length):
                 hit[ends - back] = 1
             where = np.searchsorted(first, ends, "right") - 1
             for d, s in np.unique(np.stack([where, which], 1), axis=0).tolist() if len(ends) else ():
-                items[d].update(group.owners[s])
+                found[d].update(names[i] for i in group.items[group.first_item[s] : group.first_item[s + 1]])
         edges = np.flatnonzero(np.diff(hit, prepend=0))
         spans: list[list[dict]] = [[] for _ in texts]
         for a, b in edges.reshape(-1, 2).tolist():
             d = int(np.searchsorted(first, a, "right")) - 1
             spans[d].append({"first": a - starts[d], "last": b - 1 - starts[d]})
-        return counts, spans, [sorted(x) for x in items]
+        return counts, spans, [sorted(x - {None}) for x in found]
 
-    return measure_texts(docs, [id_column], "text", measure, _FIELDS)
+    return measure_texts(docs, keep, "text", measure, _FIELDS)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_column: str = "doc_id") -> DataFrame:
@@ -147,31 +161,26 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     A null or empty text has no words and no spans; an item without words finds nothing. An item
     without an id marks spans but isn't listed. Items that repeat an id are searched for together.
     With an empty benchmark every document is clean. Repeated documents are each searched.
-    A benchmark over ``PASS_BYTES`` is searched for in several passes, each over all documents,
-    so what a task holds stays bounded.
+    A benchmark over ``PASS_BYTES`` is searched for in several passes, each over one copy of all documents,
+    so what a task holds stays bounded; only what they find is shuffled.
     """
     tests = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     size = tests.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
     if passes == 1:
-        return _search(docs, id_column, [tuple(r) for r in tests.collect()], window)
+        return _search(docs, [id_column], [tuple(r) for r in tests.collect()], window)
     part = F.pmod(F.xxhash64("text"), F.lit(passes))
-    keyed = docs.select(F.struct(id_column, F.xxhash64("text").alias("_content")).alias("_row"), "text")
+    rows = staged(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id")).alias("_row"), "text"), "texts")
     found = None
     for i in range(passes):
-        one = _search(keyed.distinct(), "_row", [tuple(r) for r in tests.filter(part == i).collect()], window)
+        one = _search(rows, ["_row"], [tuple(r) for r in tests.filter(part == i).collect()], window)
         found = one if found is None else found.unionByName(one)
     merged = found.groupBy("_row").agg(
         F.max("n_words").alias("n_words"),
         _merged_spans(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    copies = keyed.groupBy("_row").count()
-    return (
-        merged.join(copies.withColumnRenamed("_row", "_key"), F.col("_row").eqNullSafe(F.col("_key")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
-        .select(f"_row.{id_column}", "n_words", "spans", "items")
-    )
+    return merged.select(F.col("_row.id").alias(id_column), "n_words", "spans", "items")
 
 
 def _merged_spans(spans):

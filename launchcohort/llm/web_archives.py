@@ -7,19 +7,21 @@ A payload that another record also holds is written once; the others become ``re
 
 Archives are whole files of bounded size, read by Spark's ``binaryFile`` source and written by its
 text sink: a record is one row, and the blank lines after a record are the line separator. So they can
-lie in any store that Spark reaches, and a lost task is simply written again.
+lie in any store that Spark reaches, and a lost task is simply written again. A written file is one gzip
+stream; tools that seek single records need it compressed again record by record.
 """
 
 from __future__ import annotations
 
-import gzip
+import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +35,7 @@ SENT_PAYLOADS = 200_000
 # Size that WARC files are cut to, before compression.
 FILE_BYTES = 32 << 20
 _END = "\r\n\r\n"
+_GZIP = b"\x1f\x8b\x08"
 _ARC = "record_id string, url string, ip string, captured string, media_type string, http_header binary, payload binary, payload_bytes bigint, payload_digest string, rejected boolean"
 _WARC = "record_id string, record_type string, url string, captured string, refers_to string, http_header binary, payload_bytes bigint, payload_digest string, content_type string"
 
@@ -43,15 +46,41 @@ def _http(block: bytes) -> tuple[bytes, bytes]:
     return (block[: end + 4], block[end + 4 :]) if end >= 0 else (b"", block)
 
 
+def unpacked(content: bytes) -> tuple[bytes, list[tuple[int, bytes]]]:
+    """What can be read of a file that may be compressed, and the stretches that can't, with their places.
+
+    A compressed file is one or more gzip streams. Of a stream that is cut short or damaged everything before that is
+    read, and reading goes on at the next stream.
+    """
+    if not content.startswith(_GZIP):
+        return content, []
+    read, lost, at = [], [], 0
+    while at < len(content):
+        stream, start = zlib.decompressobj(wbits=31), at
+        try:
+            while at < len(content) and not stream.eof:
+                read.append(stream.decompress(content[at : at + (1 << 16)]))
+                at = min(at + (1 << 16), len(content)) - len(stream.unused_data)
+        except zlib.error:
+            following = content.find(_GZIP, max(at, start + 1))
+            end = following if following >= 0 else len(content)
+            if content[at:end].strip(b"\0"):  # zeros fill up a last block
+                lost.append((at, content[at:end]))
+            at = end
+    return b"".join(read), lost
+
+
 def arc_records(name: str, content: bytes) -> Iterator[tuple]:
     """The records of one ARC file, which may be compressed; its version block isn't one.
 
     The URL may hold spaces: the other fields are counted from the end of the line. Where no header line with
     a fitting length stands, all up to the next one is returned as one ``rejected`` record, whose URL is its
-    place in the file.
+    place in the file. So are compressed stretches that can't be read.
     """
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
+    content, lost = unpacked(content)
+    for place, stretch in lost:
+        url = f"{name}#compressed-{place}"
+        yield (uuid.uuid5(uuid.NAMESPACE_URL, url).urn, url, None, None, "application/octet-stream", b"", stretch, len(stretch), hashlib.sha1(stretch).hexdigest(), True)
     first = re.match(rb"[\r\n]*[^\n]* (\d+)\r?\n", content)
     version = content[first.end() : first.end() + int(first[1])] if first else b""
     fields = (version.decode("utf-8", "replace").splitlines() + ["", ""])[1].split(" ")
@@ -85,19 +114,38 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple]:
         at = end
 
 
+def _sha1(digest: str | None) -> str | None:
+    """A labelled SHA-1 digest in base 16 or 32 as lower-case base 16; None for other ones."""
+    name, _, value = (digest or "").partition(":")
+    if name.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def warc_records(content: bytes) -> Iterator[tuple]:
-    """The records of one WARC file; payloads are checked against the lengths and digests given."""
+    """The records of one WARC file, which may be compressed, also of other tools.
+
+    Payloads are checked against the lengths and digests given. A revisit has the length and digest of the payload
+    that it refers to, if the file tells them.
+    """
+    content, lost = unpacked(content)
+    if lost:
+        raise ValueError(f"damaged compression at byte {lost[0][0]}")
     at = 0
     while (end := content.find(b"\r\n\r\n", at)) >= 0:
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        named = dict(line.split(": ", 1) for line in lines)
-        block = content[end + 4 : end + 4 + int(named["Content-Length"])]
+        lines = re.sub(r"\r\n[ \t]+", " ", content[at:end].decode("utf-8", "replace")).split("\r\n")[1:]
+        named = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        block = content[end + 4 : end + 4 + int(named["content-length"])]
         at = end + 8 + len(block)
-        header, payload = (b"", block) if named["WARC-Type"] == "resource" else _http(block)
-        size, digest = int(named["WARC-Payload-Length"]), named["WARC-Payload-Digest"].removeprefix("sha1:")
-        if named["WARC-Type"] != "revisit" and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
-            raise ValueError(f"damaged payload in {named['WARC-Record-ID']}")
-        yield (named["WARC-Record-ID"], named["WARC-Type"], named.get("WARC-Target-URI"), named["WARC-Date"], named.get("WARC-Refers-To"), header, size, digest, named.get("Content-Type"))
+        kind, media = named["warc-type"], named.get("content-type")
+        header, payload = _http(block) if (media or "").startswith("application/http") else (b"", block)
+        size, digest = named.get("warc-payload-length"), _sha1(named.get("warc-payload-digest"))
+        if kind != "revisit":
+            real = len(payload), hashlib.sha1(payload).hexdigest()
+            if real != (int(size or real[0]), digest or real[1]):
+                raise ValueError(f"damaged payload in {named['warc-record-id']}")
+            size, digest = real
+        yield (named["warc-record-id"], kind, named.get("warc-target-uri"), named["warc-date"], named.get("warc-refers-to"), header, None if size is None else int(size), digest, media)
 
 
 def _each_file(files: DataFrame, records, fields: str) -> DataFrame:
@@ -128,7 +176,14 @@ def read_arc(files: DataFrame) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """All records of the WARC files in a folder."""
     files = spark.read.format("binaryFile").load(path)
-    return _each_file(files, lambda _, content: warc_records(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content), _WARC)
+    return _each_file(files, lambda _, content: warc_records(content), _WARC)
+
+
+def _date(captured: Column) -> Column:
+    """An ARC date of 8 to 14 digits as a WARC date, with missing parts as zeros; the start of 1970 if there is no such time."""
+    whole = F.substring(captured, F.lit(1), F.length(captured) - F.length(captured) % 2)
+    parts = F.regexp_replace(F.rpad(whole, 14, "0"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6")
+    return F.concat(F.when(parts.try_cast("timestamp_ntz").isNotNull(), parts).otherwise("1970-01-01T00:00:00"), F.lit("Z"))
 
 
 def write_warc(records: DataFrame, path: str, rank: str) -> None:
@@ -149,14 +204,13 @@ def write_warc(records: DataFrame, path: str, rank: str) -> None:
     http = F.length("http_header") > 0
     revisit = http & F.coalesce(F.col("_first") != F.col("record_id"), F.lit(False))
     block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
-    date = F.regexp_replace("captured", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
     line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value.cast("string"))
     optional = lambda name, value: F.coalesce(line(name, value), F.lit(""))
     header = F.concat(
         F.lit("WARC/1.1"),
         line("WARC-Type", F.when(revisit, "revisit").when(http, "response").otherwise("resource")),
         line("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))),
-        line("WARC-Date", F.coalesce(date, F.lit("1970-01-01T00:00:00Z"))),
+        line("WARC-Date", _date(F.col("captured"))),
         optional("WARC-Target-URI", F.col("url")),
         optional("WARC-IP-Address", F.col("ip")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),

@@ -60,6 +60,23 @@ def test_latest_arrival_wins_and_replay_changes_nothing(spark):
     assert sorted(map(tuple, facts.read().collect())) == first
 
 
+def test_small_loads_are_appended_and_leave_the_days_as_they_are(spark):
+    facts = FactStore(spark, fresh_dir(spark, "test-facts"))
+    days = [f"2026-02-{d:02}" for d in range(1, 29)]
+    loads.load_rows(facts, _landed(spark, [(1, 1, datetime(2026, 3, 1), f"a{i}", day, "1.0", 1) for day in days for i in range(9)]))
+    files = set(spark.read.parquet(facts.path).inputFiles())
+    late = _landed(spark, [(3, 1, datetime(2026, 3, 3), "a1", "2026-02-02", "9.0", 5), (3, 1, datetime(2026, 3, 3), "new", "2026-03-01", "2.0", 1)])
+    early = _landed(spark, [(2, 1, datetime(2026, 3, 2), "a1", "2026-02-02", "4.0", 3)])
+    for load in (late, early, late):
+        assert loads.load_rows(facts, load, append=True).merge.partitions == []
+    assert set(spark.read.parquet(facts.path).inputFiles()) == files
+    merged = _table(facts.read())
+    assert len(merged) == 253 and {r.spend for r in facts.read().where("ad_id = 'a1' and date_start = '2026-02-02'").collect()} == {Decimal(9)}
+    assert facts.settle().partitions == [date(2026, 2, 2), date(2026, 3, 1)]
+    assert _table(facts.read()) == merged and facts.settle().partitions == []
+    assert _table(spark.read.parquet(facts.path)) == merged
+
+
 def test_merge_touches_only_incoming_partitions(spark):
     path = fresh_dir(spark, "test-facts")
     facts = FactStore(spark, path)

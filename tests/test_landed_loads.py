@@ -102,6 +102,21 @@ def test_checked_load_accounts_for_every_report(spark):
         assert set(INSIGHT_ROWS.names) < set(rejected.columns)
 
 
+def test_checked_load_leaves_reports_in_place(spark):
+    rows = landed(spark, *[(1 + i % 2, f"2026-11-1{i % 2} 08:00:00", f"ad {i // 2}", "2026-11-09", str(i), i) for i in range(300)])
+    store, quarantine = FactStore(spark, fresh_dir(spark, "checked")), LastingTable(spark, fresh_dir(spark, "rejected"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent
+    try:
+        found = loads.load_checked(store, quarantine, landed_reports(rows, no_pages(spark)))
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {(r.ad_id, r.fetch_id): r.outcome for r in found.collect()} == {
+            (f"ad {i // 2}", 1 + i % 2): "stored" if i % 2 else "superseded" for i in range(300)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert facts_of(store) == {(f"ad {i // 2}", "2026-11-09"): (i, i) for i in range(1, 300, 2)}
+
+
 def test_launch_index_follows_replaced_days(spark):
     day = "2026-11-{:02d}".format
     before = stored(spark, *[(ad, day(d), "1", 0, "Testing", None) for ad in ("kept", "sooner", "later", "gone", "renamed") for d in (5, 9) if (ad, d) != ("gone", 9)])

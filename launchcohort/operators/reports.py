@@ -344,8 +344,8 @@ def hit_durability(daily: DataFrame) -> DataFrame:
         F.max("hit_bucket").alias("hit"),
         *[F.sum(c).cast("decimal(28,6)").alias(f"test_{c}") for c in ("spend", "revenue")],
     )
-    days = daily.select("ad_id", "date_start", "spend", "purchases", "revenue").join(launch_date(testing_rows(daily)), "ad_id")
-    later = days.where(days_since(F.col("date_start"), F.col("first_spend_date")) >= WINDOW_DAYS).groupBy("ad_id").agg(
+    days = attach_launch(daily.select("ad_id", "date_start", "spend", "purchases", "revenue"), launch_date(testing_rows(daily)))
+    later = days.where(F.col("days_since_launch") >= WINDOW_DAYS).groupBy("ad_id").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(f"later_{c}") for c, t in (("spend", "decimal(28,6)"), ("purchases", "bigint"), ("revenue", "decimal(28,6)"))],
         F.max(F.when(F.col("spend") > 0, F.col("date_start"))).alias("last_paid_date"),
     )

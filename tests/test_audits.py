@@ -117,6 +117,18 @@ def test_later_days_of_launched_ads(spark):
         ("a", 1, Decimal(11), Decimal(10), 2, Decimal(20), DAY("2026-01-29"), True)]
 
 
+def test_launches_join_daily_rows_without_a_sort(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent
+    try:
+        days = R.hit_durability(stored(spark, ("a", "2026-01-01", "10", 1, "Testing", None)))
+        plan = days._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Only what is left for each ad is joined by sorting.
+    assert plan.count("ShuffledHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+
+
 def test_versions_of_names(spark):
     days = [("a", "2026-01-01", "1", "X"), ("a", "2026-01-02", None, "X"), ("a", "2026-01-05", "1", "x"), ("a", "2026-01-06", "1", None), ("a", "2026-01-07", "1", None), ("a", "2026-01-09", "1", "X"), ("b", "2026-01-01", "1", None)]
     got = R.ad_name_history(stored(spark, *[(ad, day, spend, 0, campaign, None) for ad, day, spend, campaign in days]))

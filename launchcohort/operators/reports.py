@@ -364,8 +364,10 @@ def ad_name_history(daily: DataFrame) -> DataFrame:
     days = Window.partitionBy("ad_id").orderBy("date_start")
     names = F.struct(*DIM_FIELDS)
     rows = daily.select("ad_id", "date_start", "spend", names.alias("names")).withColumn("before", F.lag("names").over(days))
-    changed = (~F.col("names").eqNullSafe(F.col("before"))).cast("int")
-    versions = rows.withColumn("version", F.sum(changed).over(days).cast("int")).groupBy("ad_id", "version").agg(
+    changed = ~F.col("names").eqNullSafe(F.col("before"))
+    # Only a version's first day carries the names on, so the rows to group are short.
+    starts = rows.select("ad_id", "date_start", "spend", changed.cast("int").alias("changed"), F.when(changed, F.col("names")).alias("names"))
+    versions = starts.withColumn("version", F.sum("changed").over(days).cast("int")).groupBy("ad_id", "version").agg(
         F.min("date_start").alias("valid_from"), F.min("names").alias("names"), F.count(F.lit(1)).alias("days"),
         F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(28,6)").alias("spend"),
     )

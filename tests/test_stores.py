@@ -67,8 +67,11 @@ def test_small_loads_are_appended_and_leave_the_days_as_they_are(spark):
     files = set(spark.read.parquet(facts.path).inputFiles())
     late = _landed(spark, [(3, 1, datetime(2026, 3, 3), "a1", "2026-02-02", "9.0", 5), (3, 1, datetime(2026, 3, 3), "new", "2026-03-01", "2.0", 1)])
     early = _landed(spark, [(2, 1, datetime(2026, 3, 2), "a1", "2026-02-02", "4.0", 3)])
-    for load in (late, early, late):
+    for load in (late, early):
         assert loads.load_rows(facts, load, append=True).merge.partitions == []
+    first = sorted(map(tuple, facts.read().collect()))
+    assert loads.load_rows(facts, late, append=True).merge.partitions == []
+    assert sorted(map(tuple, facts.read().collect())) == first  # when it was updated, too
     assert set(spark.read.parquet(facts.path).inputFiles()) == files
     merged = _table(facts.read())
     assert len(merged) == 253 and {r.spend for r in facts.read().where("ad_id = 'a1' and date_start = '2026-02-02'").collect()} == {Decimal(9)}

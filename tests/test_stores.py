@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from launchcohort.operators import normalize as N
 from launchcohort.operators.arrivals import ROW_ARRIVAL, latest_arrival
 from launchcohort.operators.cohorts import build_ad_weeks
+from launchcohort.operators.launches import launch_index
 from launchcohort.plans import loads, rebuilds
 from launchcohort.runtime import fresh_dir
 from launchcohort.schemas import AD_DAILY_COLUMNS, INSIGHT_ROWS, SNAPSHOT_COLUMNS
 from launchcohort.sinks.stores import FactStore, SnapshotStore
+from launchcohort.sinks.tables import LastingTable
 from launchcohort.sources.tables import read_table
+from launchcohort.streaming.ingest import ad_week_stream, ad_week_table, run_to_end
 
 
 def _landed(spark, rows):
@@ -198,3 +201,28 @@ def test_load_of_new_pages_gives_the_same_facts(spark, sf0001):
 
 def test_audit_of_an_unknown_fetch_is_empty(spark, sf0001):
     assert rebuilds.audit_run(spark, sf0001, requested="2020-01-01").count() == 0
+
+
+def test_ad_week_stream_leaves_stored_days_in_place(spark):
+    """Small loads move, delay and end launches without rewriting the days of the facts."""
+    at = lambda day: datetime(2026, 3, day, 8)
+    old = [(1, 1, at(1), ad, f"2026-01-{d:02d}", "5.00", 12) for ad in ["later", "gone", "sooner", "old", *map(str, range(5000))] for d in (6, 9, 14)]
+    facts = FactStore(spark, fresh_dir(spark, "test-facts"))
+    loads.load_rows(facts, _landed(spark, old))
+    ad_weeks, index = SnapshotStore(spark, fresh_dir(spark, "test-weeks")), LastingTable(spark, fresh_dir(spark, "test-index"))
+    ad_weeks.replace_all(build_ad_weeks(facts.read()))
+    loaded = [
+        [(2, 1, at(2), "later", "2026-01-06", "0", 0), (2, 1, at(2), "sooner", "2026-01-01", "1.00", 3)],
+        [(3, 1, at(3), "gone", f"2026-01-{d:02d}", "0", 0) for d in (6, 9, 14)] + [(3, 1, at(3), "new", "2026-01-20", "2.00", 1)],
+        [(4, 1, at(4), "old", "2026-02-20", "9.00", 9), (4, 1, at(4), "new", "2026-01-22", "2.00", 1), (4, 1, at(4), "idle", "2026-01-22", "0", 1)],
+    ]
+    landing, run = fresh_dir(spark, "test-landing"), fresh_dir(spark, "test-run")
+    days = sorted(facts.spark.read.parquet(facts.path).inputFiles())
+    for rows in loaded:
+        _landed(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+    run_to_end(ad_week_stream(spark, landing, facts, ad_weeks, index, f"{run}/checkpoint", 1))
+    assert sorted(map(tuple, ad_week_table(ad_weeks).collect())) == sorted(map(tuple, build_ad_weeks(facts.read()).collect()))
+    assert sorted(map(tuple, index.read().collect())) == sorted(map(tuple, launch_index(facts.read()).collect()))
+    assert sorted(facts.spark.read.parquet(facts.path).inputFiles()) == days
+    weeks = {(r.ad_id, str(r.cohort_week)) for r in ad_week_table(ad_weeks).collect()}
+    assert {w for w in weeks if not w[0].isdigit()} == {("later", "2026-01-05"), ("sooner", "2025-12-29"), ("old", "2026-01-05"), ("new", "2026-01-19")}

@@ -69,6 +69,26 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(texts, TEXTS)).collect()} == wanted
 
 
+def test_similar_lines_meet_and_few_others(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(600)]
+    lines = [rng.sample(words, rng.randint(4, 40)) for _ in range(150)]
+    for line in lines[:]:
+        spare = rng.sample([w for w in words if w not in line], len(line) // 3)
+        lost = rng.randint(0, len(line) // 4)  # of each added word, three must be shared
+        lines.append(line[lost:] + spare[: (len(line) - 4 * lost) // 3])
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "id bigint, text string")
+    keys = {}
+    for row in line_dedup._keyed(line_dedup._lines(docs), line_dedup._rarity(docs)).collect():
+        keys.setdefault(row.id, set()).add(row.key)
+    sets = [set(line) for line in lines]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i)]
+    similar = {(i, j) for i, j in pairs if 100 * len(sets[i] & sets[j]) >= line_dedup.SIMILAR_PERCENT * len(sets[i] | sets[j])}
+    met = {(i, j) for i, j in pairs if keys[i] & keys[j]}
+    sharing = {(i, j) for i, j in pairs if sets[i] & sets[j]}
+    assert len(similar) >= 150 and similar <= met and len(met - similar) < len(sharing) / 20
+
+
 def test_source_targets(spark):
     rng = random.Random(6)
     for _ in range(3):

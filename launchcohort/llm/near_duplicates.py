@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchcohort.llm.corpus import measure_texts, read, sent, spaced_words, staged
@@ -36,9 +36,12 @@ DIFFERENT_PLACES = 138
 # Buckets are compared pair by pair once that takes so few pairs for each member, or after so many turns.
 PAIRS_PER_MEMBER = 4
 TURNS = 3
+# Bits of an outline, each telling whether an odd number of shingles falls on it.
+OUTLINE_BITS = 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ORDERS = np.random.default_rng(10).permuted(np.tile(np.arange(PLACES), (4096, 1)), axis=1).astype(np.uint16)
 _SKETCH = [f"s{i}" for i in range(PLACES // 32)]
+_OUTLINE = [f"o{i}" for i in range(OUTLINE_BITS // 64)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -80,6 +83,11 @@ def _sketch(places: np.ndarray) -> np.ndarray:
     return (pairs << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).view(np.int64)
 
 
+def _outline(hashes: np.ndarray) -> np.ndarray:
+    odd = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % OUTLINE_BITS, minlength=OUTLINE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _different_places(a: Column, b: Column) -> Column:
     """How many of the 32 two-bit places in two whole numbers differ."""
     bits = a.bitwiseXOR(b)
@@ -93,7 +101,7 @@ def _content(hashes: np.ndarray) -> bytes | None:
 
 def _sets(texts: list[bytes | None]) -> tuple[list, ...]:
     sets = [shingles(t) for t in texts]
-    return [s.view(np.int64) for s in sets], [_content(s) for s in sets]
+    return [s.view(np.int64) for s in sets], [_outline(s) for s in sets], [_content(s) for s in sets]
 
 
 def _signed(texts: list[bytes | None]) -> tuple[list, ...]:
@@ -137,7 +145,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     The sets of ``a`` travel to those of ``b``; sets that no pair asks for stay where they are.
     """
     pairs = staged(pairs, "pairs")
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     asked = side("b").join(sent(pairs.select("b")), "b", "left_semi")
     both = side("a").join(sent(pairs), "a").join(asked, "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -145,7 +153,39 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(100 * shared >= SIMILAR_PERCENT * united).select("a", "b")
 
 
-def _connect(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _alike(x: str, y: str) -> Column:
+    """Whether two texts can be similar by their sizes, outlines and sketches.
+
+    Two sets differ in at least as many shingles as their outlines differ in bits. That tells short texts apart that
+    are just below the threshold, where sketches are too coarse; sketches tell long ones apart.
+    """
+    low, high = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
+    total = lambda counts: reduce(Column.__add__, counts)
+    differing = total([F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in _OUTLINE])
+    different = total([_different_places(F.col(f"{x}.{c}"), F.col(f"{y}.{c}")) for c in _SKETCH])
+    enough = (100 + SIMILAR_PERCENT) * (low + high - differing) >= 2 * SIMILAR_PERCENT * (low + high)
+    return (100 * low >= SIMILAR_PERCENT * high) & enough & (different <= DIFFERENT_PLACES)
+
+
+def _pairs(buckets: DataFrame, chosen: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of the ``chosen`` members of buckets with the others, if in different components. Sketches are looked up once for each pair."""
+    x, y = buckets.alias("x"), chosen.alias("y")
+    met = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")))
+    met = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    both = met.join(known.alias("x"), F.col("a") == F.col("x.node")).join(known.alias("y"), F.col("b") == F.col("y.node"))
+    return both.filter(_alike("x", "y")).select("a", "b")
+
+
+def _pairs_of_large(buckets: DataFrame, known: DataFrame) -> DataFrame:
+    """All pairs of members in different components. Most are turned down where they meet, and the rest are made only in the first bucket that both are in."""
+    rows = buckets.join(known, "node").withColumn("before", F.expr("slice(bands, 1, band)")).drop("bands")
+    x, y = rows.alias("x"), rows.alias("y")
+    new = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y")
+    met = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & new & ~F.arrays_overlap("x.before", "y.before"))
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
+def _connect(buckets: DataFrame, known: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """Components of the texts that ``links`` join or that share buckets and are similar.
 
     A turn compares one member of each bucket, the one with most documents around it, with all members outside its component, and takes it out.
@@ -157,34 +197,25 @@ def _connect(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame
         sizes = buckets.groupBy("bucket").count().agg(F.sum("count"), F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()
         if not sizes[0]:
             break
-        rest = sizes[1] <= PAIRS_PER_MEMBER * sizes[0] or turn == TURNS - 1
-        if rest:
-            chosen = buckets
+        few = sizes[1] <= PAIRS_PER_MEMBER * sizes[0]
+        rest = few or turn == TURNS - 1
+        if few:
+            pairs = _pairs(buckets, buckets, known)
+        elif rest:
+            pairs = _pairs_of_large(buckets, known)
         else:
-            first = F.max(F.struct(*buckets.columns[1:]))
-            chosen = buckets.groupBy("bucket").agg(first.alias("one")).select("bucket", *[f"one.{c}" for c in buckets.columns[1:]])
-        x, y = buckets.alias("x"), chosen.alias("y")
-        low, high = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-        different = reduce(Column.__add__, [_different_places(F.col(f"x.{c}"), F.col(f"y.{c}")) for c in _SKETCH])
-        new = (F.col("x.component") != F.col("y.component")) & (100 * low >= SIMILAR_PERCENT * high) & (different <= DIFFERENT_PLACES)
-        once = F.col("x.id") < F.col("y.id") if rest else F.lit(True)
-        met = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & new & once)
-        pairs = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-        found = staged(_similar(pairs, sets), "similar")
-        links = links.unionByName(found)
-        groups = group_links(links)
+            chosen = buckets.groupBy("bucket").agg(F.max(F.struct("around", "node", "component")).alias("one")).select("bucket", "one.node", "one.component")
+            pairs = _pairs(buckets, chosen, known)
+        links = links.unionByName(staged(_similar(pairs, sets), "similar"))
+        groups = staged(group_links(links).withColumnRenamed("id", "node"), "groups")
         if rest:
             break
-        left = buckets.join(chosen.select("bucket", "id"), ["bucket", "id"], "left_anti")
-        left = left.join(groups.withColumnRenamed("component", "_new"), "id", "left").withColumn("component", F.coalesce("_new", "id")).select(buckets.columns)
-        open_ = left.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low <> _high")
-        buckets = staged(left.join(open_.select("bucket"), "bucket"), "buckets")
-    return group_links(links) if groups is None else groups
-
-
-def _key() -> Column:
-    """A text by its smallest id and its content, as an id can stand on several texts."""
-    return F.struct("id", F.xxhash64("content").alias("text"))
+        left = buckets.join(chosen.select("bucket", "node"), ["bucket", "node"], "left_anti")
+        left = left.join(sent(groups.withColumnRenamed("component", "_new")), "node", "left").withColumn("component", F.coalesce("_new", "node")).select(buckets.columns)
+        together = Window.partitionBy("bucket")
+        left = left.withColumn("_low", F.min("component").over(together)).withColumn("_high", F.max("component").over(together))
+        buckets = staged(left.filter("_low <> _high").select(buckets.columns), "buckets")
+    return group_links(links).withColumnRenamed("id", "node") if groups is None else groups
 
 
 def _keys_by_id(signed: DataFrame, contents: DataFrame) -> DataFrame:
@@ -201,7 +232,7 @@ def _same_id(keys: DataFrame) -> DataFrame:
     repeated = staged(keys.groupBy("id").count().filter("count > 1").select("id"), "repeated-ids")
     texts = keys.join(sent(repeated), "id").select("id", "key").distinct()
     first = texts.groupBy("id").agg(F.min("key").alias("b"))
-    return staged(texts.join(first, "id").select(F.col("key").alias("a"), "b").filter("a <> b").distinct(), "same-id")
+    return staged(texts.join(first, "id").select(F.col("key.node").alias("a"), F.col("b.node").alias("b")).filter("a <> b").distinct(), "same-id")
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -217,20 +248,28 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     signed = staged(measure_texts(rows, ["id"], "text", _signed, "n_shingles bigint, content binary, sketch array<bigint>, bands array<bigint>"), "signatures")
     named = signed.filter("id is not null and content is not null")
     contents = named.groupBy("content").agg(F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("one"))
-    contents = staged(contents.select("content", "one.*").withColumn("key", _key()), "contents")
-    members = contents.select(F.explode("bands").alias("bucket"), F.col("key").alias("id"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = staged(members.join(shared, "bucket"), "shared-buckets")
+    # Different texts are numbered, as an id can stand on several. The numbers last because they are written.
+    contents = staged(contents.select(F.monotonically_increasing_id().alias("node"), "content", "one.*"), "contents")
+    members = contents.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = members.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).filter("size > 1")
+    shared = staged(shared, "shared-buckets")
     # A member with many others around it is compared first: the original that near copies were made from.
-    known = contents.select(F.col("key").alias("id"), "n_shingles", *[F.col("sketch")[i].alias(c) for i, c in enumerate(_SKETCH)])
-    around = shared.groupBy("id").agg(F.sum("size").alias("around")).join(known, "id")
-    buckets = staged(shared.drop("size").join(around, "id").withColumn("component", F.col("id")).select("bucket", "around", *known.columns, "component"), "buckets")
-    texts = rows.join(sent(staged(buckets.select("id.id").distinct(), "candidates")), "id")
-    sets = measure_texts(texts, ["id"], "text", _sets, "shingles array<bigint>, content binary").select(_key().alias("id"), "shingles")
-    keys = staged(_keys_by_id(signed, contents), "keys")
-    groups = _connect(buckets, staged(sets, "shingles"), _same_id(keys.filter("key is not null")))
-    grouped = keys.join(groups.withColumnRenamed("id", "key"), "key", "left")
-    grouped = grouped.select("id", "n_shingles", F.coalesce("component.id", "key.id", "id").alias("component_id"))
+    around = staged(shared.groupBy("node").agg(F.sum("size").alias("around")), "around")
+    buckets = shared.drop("size").join(sent(around), "node").withColumn("component", F.col("node"))
+    found = staged(contents.join(sent(around.select("node")), "node", "left_semi"), "candidates")
+    texts = rows.join(sent(found.select("id", "node", F.col("content").alias("wanted"))), "id")
+    sets = measure_texts(texts, ["node", "wanted"], "text", _sets, "shingles array<bigint>, outline array<bigint>, content binary")
+    sets = staged(sets.filter("content = wanted").select("node", "shingles", "outline"), "shingles")
+    parts = [F.col(name)[i].alias(c) for name, columns in (("sketch", _SKETCH), ("outline", _OUTLINE)) for i, c in enumerate(columns)]
+    known = staged(found.join(sets.select("node", "outline").dropDuplicates(["node"]), "node").select("node", "n_shingles", "bands", *parts), "sketches")
+    keys = staged(_keys_by_id(signed, contents.select("content", F.struct("node", "id").alias("key"))), "keys")
+    groups = _connect(buckets, known, sets, _same_id(keys.filter("key is not null")))
+    # A component is called by the smallest id on any of its texts.
+    groups = staged(groups.join(contents.select("node", "id"), "node"), "groups")
+    names = groups.groupBy("component").agg(F.min("id").alias("name"))
+    named = sent(staged(groups.join(names, "component").select("node", "name"), "names"))
+    grouped = keys.withColumn("node", F.col("key.node")).join(named, "node", "left")
+    grouped = grouped.select("id", "n_shingles", F.coalesce("name", "key.id", "id").alias("component_id"))
     found = grouped.unionByName(signed.filter("id is null").select("id", "n_shingles", F.col("id").alias("component_id")))
     return found.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 

@@ -58,6 +58,31 @@ def test_texts_of_one_id_are_one_document(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (5, 1), (5, 1), (5, 1), (9, 1), (11, 11), (12, 12)]
 
 
+def test_texts_just_below_the_threshold_are_not_compared(spark, monkeypatch):
+    compared, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, sets: compared.append(pairs.count()) or similar(pairs, sets))
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(40):  # made-up variants that share two thirds of their shingles with each other
+        words = base[:]
+        for at in range(4):
+            words[10 + 40 * at + i] = f"changed{i}-{at}"
+        rows.append((i, " ".join(words)))
+    rows.append((40, rows[7][1] + " more"))
+    for per_member in (4, 0):
+        monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", per_member)
+        found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        sets = [shingle_set(t) for _, t in rows]
+        alike = {(i, j) for i in range(41) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+        group = list(range(41))
+        for _ in group:
+            for i, j in alike:
+                group[i] = group[j] = min(group[i], group[j])
+        assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+        assert 1 <= sum(compared) <= 3 * len(alike) + 20
+        compared.clear()
+
+
 def test_links_become_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (30, 30), (50, 40)], "a bigint, b bigint")
     found = {r.id: r.component for r in near_duplicates.group_links(links).collect()}
